@@ -7,20 +7,29 @@ a new sub-folder, so nothing written earlier is ever removed.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session; fails when none is set."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by the session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``).  Only a
+    local-mode session, where every executor shares one disk, gets a fresh
+    temporary folder when none is set.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a location all executors reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir to a location all executors reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
