@@ -49,3 +49,39 @@ def monthly_saved_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def company_profile_bands(spark: SparkSession, root: str) -> DataFrame:
     return A.company_profile_bands(read_table(spark, root, "companies"))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+MOST_SAVED_COMPANIES_SQL = """
+WITH per AS (
+  SELECT container_kind, item_id, count(DISTINCT container_id) AS containers, count(*) AS links,
+         count(DISTINCT membership_id) AS members
+  FROM saved_items WHERE item_id IS NOT NULL GROUP BY container_kind, item_id),
+j AS (SELECT p.*, c.name FROM per p JOIN companies c ON c.company_id = p.item_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY container_kind ORDER BY containers DESC, links DESC, item_id) AS rank
+      FROM j)
+SELECT container_kind, CAST(rank AS INT) AS rank, item_id AS company_id, name, containers, links, members
+FROM r WHERE rank <= 20
+"""
+
+MONTHLY_SAVED_TREND_SQL = """
+SELECT strftime(timezone('UTC', created_at), '%Y-%m') AS month, container_kind, count(*) AS rows,
+       count(DISTINCT container_id) AS containers, count(DISTINCT membership_id) AS members,
+       count(DISTINCT item_id) AS companies
+FROM saved_items GROUP BY 1, 2
+"""
+
+ACCOUNT_CHILD_COUNTS_SQL = """
+WITH acc AS (SELECT DISTINCT account_id FROM companies WHERE account_id IS NOT NULL),
+mem AS (SELECT membership_id, account_id FROM memberships WHERE account_id IS NOT NULL),
+s AS (SELECT m.account_id, si.* FROM saved_items si JOIN mem m ON m.membership_id = si.membership_id)
+SELECT a.account_id,
+       (SELECT count(DISTINCT membership_id) FROM mem WHERE mem.account_id = a.account_id) AS members,
+       (SELECT count(DISTINCT container_id) FROM s WHERE s.account_id = a.account_id AND container_kind = 'list') AS lists,
+       (SELECT count(DISTINCT container_id) FROM s WHERE s.account_id = a.account_id AND container_kind = 'download')
+         AS downloads,
+       (SELECT count(DISTINCT item_id) FROM s WHERE s.account_id = a.account_id) AS saved_companies,
+       (SELECT count(DISTINCT n.id) FROM account_notes n JOIN mem ON mem.membership_id = n.membership_id
+        WHERE mem.account_id = a.account_id) AS notes
+FROM acc a
+"""

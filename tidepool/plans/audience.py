@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import audience as A
-from tidepool.plans.common import audience, clean_posts
+from tidepool.plans.common import CLEAN_POSTS_SQL, audience, clean_posts
 from tidepool.sources.tables import read_table
 
 
@@ -78,3 +78,51 @@ def export_audience_report(spark: SparkSession, root: str, out: str | None = Non
     schema = "rank int, source string, engagement bigint, posts bigint, dau_mean double, " \
              "per_post double, mau_max bigint, top_source string"
     return spark.read.schema(schema).json(f"{out}/json")
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+DAILY_AUDIENCE_ACTIVITY_SQL = CLEAN_POSTS_SQL + """
+SELECT day, source, count(DISTINCT post_id) AS posts, count(DISTINCT user_id) AS dau,
+       coalesce(sum(likes), 0) AS likes, coalesce(sum(reposts), 0) AS reposts, coalesce(sum(replies), 0) AS replies,
+       coalesce(sum(quotes), 0) AS quotes, coalesce(sum(engagement), 0) AS engagement
+FROM aud GROUP BY day, source
+UNION ALL
+SELECT day, NULL, count(DISTINCT post_id), count(DISTINCT user_id), coalesce(sum(likes), 0), coalesce(sum(reposts), 0),
+       coalesce(sum(replies), 0), coalesce(sum(quotes), 0), coalesce(sum(engagement), 0)
+FROM aud GROUP BY day
+"""
+
+MONTHLY_ACTIVE_USERS_SQL = CLEAN_POSTS_SQL + """
+SELECT month, count(DISTINCT user_id) AS mau, count(DISTINCT post_id) AS posts FROM aud GROUP BY month
+"""
+
+CUMULATIVE_USERS_SQL = CLEAN_POSTS_SQL + """
+, firsts AS (SELECT user_id, min(day) AS day FROM aud WHERE user_id IS NOT NULL GROUP BY user_id),
+days AS (SELECT DISTINCT day FROM aud)
+SELECT d.day, (SELECT count(*) FROM firsts f WHERE f.day = d.day) AS new_users,
+       (SELECT count(*) FROM firsts f WHERE f.day <= d.day) AS cumulative_users
+FROM days d
+"""
+
+DATASET_SUMMARY_SQL = CLEAN_POSTS_SQL + """
+SELECT count(*) AS rows, count(DISTINCT user_id) AS users, count(DISTINCT post_id) AS posts,
+       min(created_at) AS first_at, max(created_at) AS last_at,
+       CAST(floor(date_diff('second', min(created_at), max(created_at)) / 86400) AS BIGINT) AS span_days,
+       sum(likes) AS likes, sum(reposts) AS reposts, sum(replies) AS replies, sum(quotes) AS quotes
+FROM clean
+"""
+
+KEYWORD_TOP_VALUES_SQL = """
+SELECT coalesce(keyword, '(none)') AS keyword, count(*) AS rows, count(DISTINCT post.id) AS posts,
+       count(DISTINCT s."user".id) AS users
+FROM post_snapshots s GROUP BY 1 ORDER BY rows DESC, keyword LIMIT 20
+"""
+
+USER_LIFETIME_SQL = CLEAN_POSTS_SQL + """
+SELECT user_id, min(created_at) AS first_post_at, count(DISTINCT post_id) AS posts,
+       sum(engagement) AS engagement_sum, avg(engagement) AS engagement_mean,
+       CAST(hour(timezone('UTC', arg_max(created_at, (created_at, post_id)))) AS INT) AS last_hour,
+       CAST(dayofweek(timezone('UTC', arg_max(created_at, (created_at, post_id)))) + 1 AS INT) AS last_weekday,
+       arg_max_null(user_name, (created_at, post_id)) AS user_name, arg_max_null(badge, (created_at, post_id)) AS badge
+FROM aud WHERE user_id IS NOT NULL GROUP BY user_id
+"""

@@ -18,3 +18,26 @@ def audience(spark: SparkSession, root: str, excluded: list[str] = ()) -> DataFr
 
 def features(spark: SparkSession, root: str) -> DataFrame:
     return P.post_features(clean_posts(spark, root))
+
+
+# Reference SQL (DuckDB dialect) for the clean and audience posts, the base of
+# the audience queries' reference SQL below and in the other plan modules.
+CLEAN_POSTS_SQL = r"""
+WITH flat AS (
+  SELECT post.id AS post_id, source, ingested_at, to_timestamp(post.created_epoch) AS created_at,
+         s."user".id AS user_id, s."user".name AS user_name, s."user".badge AS badge,
+         s."user".followers AS followers,
+         nullif(regexp_extract(post.url, '^https://x\.example/([^/]+)/status', 1), '') AS handle,
+         post.url AS url, post.content AS content, len(post.media) AS media_count,
+         post.likes AS likes, post.reposts AS reposts, post.replies AS replies, post.quotes AS quotes,
+         post.likes + post.reposts + post.replies + post.quotes AS engagement
+  FROM post_snapshots s WHERE post.id IS NOT NULL),
+clean AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY ingested_at DESC, source ASC) AS rn FROM flat)
+  WHERE rn = 1),
+aud AS (
+  SELECT *, CAST(timezone('UTC', created_at) AS DATE) AS day,
+         strftime(timezone('UTC', created_at), '%Y-%m') AS month
+  FROM clean WHERE handle IS NOT NULL AND created_at IS NOT NULL)
+"""

@@ -30,3 +30,25 @@ def note_parseability_tiers(spark: SparkSession, root: str) -> DataFrame:
 
 def note_weekday_profile(spark: SparkSession, root: str, tz: str = "Asia/Tokyo") -> DataFrame:
     return N.calendar_profile(_notes(spark, root), tz)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+NOTE_QUALITY_PROFILE_SQL = """
+WITH n AS (SELECT coalesce(length(content), 0) AS n FROM account_notes)
+SELECT count(*) AS total, count(*) FILTER (WHERE n = 0) AS empty, count(*) FILTER (WHERE n < 10) AS short,
+       count(*) FILTER (WHERE n >= 10) AS valid, count(*) FILTER (WHERE n <= 9) AS band_0_9,
+       count(*) FILTER (WHERE n BETWEEN 10 AND 49) AS band_10_49, count(*) FILTER (WHERE n BETWEEN 50 AND 99) AS band_50_99,
+       count(*) FILTER (WHERE n BETWEEN 100 AND 499) AS band_100_499, count(*) FILTER (WHERE n >= 500) AS band_500_plus
+FROM n
+"""
+
+NOTE_PARSEABILITY_TIERS_SQL = """
+WITH n AS (
+  SELECT id, coalesce(length(content), 0) AS length,
+         coalesce(regexp_matches(lower(content),
+           '予算|budget|見積|pricing|競合|competitor|解約|懸念|left|追加|導入|renewal|更新|訪問|打ち合わせ|demo'), false) AS kw
+  FROM account_notes)
+SELECT id, CAST(length AS INT) AS length,
+       CASE WHEN length >= 50 AND kw THEN 'high' WHEN length >= 50 THEN 'medium' ELSE 'low' END AS tier
+FROM n
+"""

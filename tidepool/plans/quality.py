@@ -75,3 +75,17 @@ def audit_report(spark: SparkSession, root: str, relations=Q.DECLARED_RELATIONS,
     out = out or new_work_dir(spark, "audit_report")
     write_delimited(report.coalesce(1), out)
     return report
+
+
+# Reference SQL (DuckDB dialect) stating what the relation audit returns.
+FOREIGN_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{r.relation_id}' AS relation_id,
+       (SELECT count(*) FROM {r.parent}) AS parent_rows,
+       (SELECT count(*) FROM {r.child}) AS child_rows,
+       (SELECT count(*) FROM {r.child} c JOIN {r.parent} p
+          ON CAST(c.{r.child_key} AS VARCHAR) = CAST(p.{r.parent_key.replace('user.', '"user".')} AS VARCHAR)) AS joined,
+       (SELECT count(*) FROM {r.child} c WHERE c.{r.child_key} IS NOT NULL AND NOT EXISTS (
+          SELECT 1 FROM {r.parent} p
+          WHERE CAST(p.{r.parent_key.replace('user.', '"user".')} AS VARCHAR) = CAST(c.{r.child_key} AS VARCHAR))) AS orphans,
+       (SELECT count(*) FROM {r.child} c WHERE c.{r.child_key} IS NULL) AS null_keys"""
+    for r in Q.DECLARED_RELATIONS)

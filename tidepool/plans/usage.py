@@ -109,3 +109,31 @@ def account_monthly_trends(spark: SparkSession, root: str, as_of: str = "2025-11
     return U.account_monthly_trends(AC.accounts_of(companies), flat_events(spark, root),
                                     read_table(spark, root, "memberships"), read_table(spark, root, "saved_items"),
                                     read_table(spark, root, "account_notes"), as_of)
+
+
+# Reference SQL (DuckDB dialect) for the flat events and the usage metrics.
+FLAT_EVENTS_SQL = """
+WITH flat AS (
+  SELECT strptime(event_date, '%Y%m%d')::DATE AS event_date, event_ts, event_name, visitor_id,
+         list_filter(event_params, lambda x: x.key = 'ga_session_id')[1].value.int_value AS session_id,
+         list_filter(event_params, lambda x: x.key = 'page_location')[1].value.string_value AS page_location,
+         list_filter(event_params, lambda x: x.key = 'page_title')[1].value.string_value AS page_title,
+         list_filter(user_properties, lambda x: x.key = 'org_id')[1].value.string_value AS org_id
+  FROM web_events
+  WHERE NOT intraday AND regexp_full_match(event_date, '[0-9]{8}') AND event_date BETWEEN '20250601' AND '20251130')
+"""
+
+USAGE_METRICS_SQL = FLAT_EVENTS_SQL + """
+SELECT org_id AS account_id, strftime(event_date, '%Y-%m') AS month, count(DISTINCT visitor_id) AS users,
+       count(DISTINCT (visitor_id, session_id)) FILTER (WHERE session_id IS NOT NULL) AS sessions,
+       count(*) FILTER (WHERE event_name = 'page_view') AS page_views,
+       count(*) FILTER (WHERE event_name = 'first_visit') AS first_visits, count(*) AS events,
+       min(event_date) AS first_date, max(event_date) AS last_date
+FROM flat GROUP BY 1, 2
+UNION ALL
+SELECT 'ALL', strftime(event_date, '%Y-%m'), count(DISTINCT visitor_id),
+       count(DISTINCT (visitor_id, session_id)) FILTER (WHERE session_id IS NOT NULL),
+       count(*) FILTER (WHERE event_name = 'page_view'), count(*) FILTER (WHERE event_name = 'first_visit'), count(*),
+       min(event_date), max(event_date)
+FROM flat GROUP BY 2
+"""
