@@ -62,11 +62,18 @@ def latest_per_key(df: DataFrame, key: str, order: list) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def clean_posts(raw: DataFrame) -> DataFrame:
+def clean_posts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per post id: the snapshot with the greatest ``ingested_at``
-    (ties to the smallest source), flattened.  NULL post ids are dropped."""
+    (ties to the smallest source), flattened.  NULL post ids are dropped.
+
+    ``columns`` keeps only those clean columns (plus the ordering keys), so
+    the scan reads only the nested fields they need.
+    """
     require_columns(raw, SNAPSHOT_FIELDS, "post_snapshots")
     flat = flatten_snapshots(raw.where(F.col("post.id").isNotNull()))
+    if columns:
+        keep = ["post_id", "source", "ingested_at"] + [c for c in columns if c not in ("post_id", "source", "ingested_at")]
+        flat = flat.select(*keep)
     return latest_per_key(flat, "post_id", [F.col("ingested_at").desc(), F.col("source").asc()])
 
 

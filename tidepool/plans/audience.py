@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import audience as A
-from tidepool.plans.common import CLEAN_POSTS_SQL, audience, clean_posts
+from tidepool.plans.common import ACTIVITY_COLUMNS, CLEAN_POSTS_SQL, audience, clean_posts
 from tidepool.sources.tables import read_table
 
 
 def daily_audience_activity(spark: SparkSession, root: str, excluded: list[str] = ()) -> DataFrame:
-    return A.daily_activity(audience(spark, root, excluded))
+    return A.daily_activity(audience(spark, root, excluded, ACTIVITY_COLUMNS))
 
 
 def monthly_active_users(spark: SparkSession, root: str, excluded: list[str] = ()) -> DataFrame:
-    return A.monthly_active_users(audience(spark, root, excluded))
+    return A.monthly_active_users(audience(spark, root, excluded, ACTIVITY_COLUMNS))
 
 
 def audience_kpis(spark: SparkSession, root: str, excluded: list[str] = ()) -> DataFrame:
-    aud = audience(spark, root, excluded)
+    aud = audience(spark, root, excluded, ACTIVITY_COLUMNS)
     return A.activity_kpis(A.daily_activity(aud), A.monthly_active_users(aud))
 
 
@@ -28,27 +28,27 @@ def user_lifetime(spark: SparkSession, root: str, excluded: list[str] = ()) -> D
 
 
 def cumulative_users(spark: SparkSession, root: str, excluded: list[str] = ()) -> DataFrame:
-    return A.cumulative_users(audience(spark, root, excluded))
+    return A.cumulative_users(audience(spark, root, excluded, ACTIVITY_COLUMNS))
 
 
 def daily_posts_moving_average(spark: SparkSession, root: str, n: int = 7) -> DataFrame:
-    return A.moving_average(A.daily_activity(audience(spark, root)), n)
+    return A.moving_average(A.daily_activity(audience(spark, root, columns=ACTIVITY_COLUMNS)), n)
 
 
 def share_of_voice(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return A.share_of_voice(A.daily_activity(audience(spark, root)), k)
+    return A.share_of_voice(A.daily_activity(audience(spark, root, columns=ACTIVITY_COLUMNS)), k)
 
 
 def concentration_curve(spark: SparkSession, root: str, top: float = 0.2) -> DataFrame:
-    return A.concentration_curve(A.user_lifetime(audience(spark, root)), top)
+    return A.concentration_curve(A.user_lifetime(audience(spark, root, columns=ACTIVITY_COLUMNS + ['user_name', 'badge'])), top)
 
 
 def source_leaderboard(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return A.source_leaderboard(A.daily_activity(audience(spark, root)), n)
+    return A.source_leaderboard(A.daily_activity(audience(spark, root, columns=ACTIVITY_COLUMNS)), n)
 
 
 def weekday_hour_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return A.weekday_hour_matrix(audience(spark, root))
+    return A.weekday_hour_matrix(audience(spark, root, columns=ACTIVITY_COLUMNS))
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:

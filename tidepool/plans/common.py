@@ -8,12 +8,17 @@ from tidepool.operators import posts as P
 from tidepool.sources.tables import read_table
 
 
-def clean_posts(spark: SparkSession, root: str) -> DataFrame:
-    return P.clean_posts(read_table(spark, root, "post_snapshots"))
+# Clean-post columns the activity counts need; jobs that need text or
+# profile fields read the full clean table.
+ACTIVITY_COLUMNS = ["created_at", "user_id", "handle", "likes", "reposts", "replies", "quotes", "engagement"]
 
 
-def audience(spark: SparkSession, root: str, excluded: list[str] = ()) -> DataFrame:
-    return P.audience_posts(clean_posts(spark, root), excluded)
+def clean_posts(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    return P.clean_posts(read_table(spark, root, "post_snapshots"), columns)
+
+
+def audience(spark: SparkSession, root: str, excluded: list[str] = (), columns: list[str] | None = None) -> DataFrame:
+    return P.audience_posts(clean_posts(spark, root, columns), excluded)
 
 
 def features(spark: SparkSession, root: str) -> DataFrame:
