@@ -30,6 +30,9 @@ CASES = [
     (notes.note_parseability_tiers, notes.NOTE_PARSEABILITY_TIERS_SQL),
     (quality.foreign_key_audit, quality.FOREIGN_KEY_AUDIT_SQL),
     (usage.usage_metrics, usage.USAGE_METRICS_SQL),
+    (usage.org_id_match_rate, usage.ORG_ID_MATCH_RATE_SQL),
+    (notes.note_keyword_categories, notes.NOTE_KEYWORD_CATEGORIES_SQL),
+    (intent.recent_high_intent_companies, intent.RECENT_HIGH_INTENT_COMPANIES_SQL),
 ]
 
 

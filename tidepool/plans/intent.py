@@ -91,3 +91,10 @@ SELECT CAST(row_number() OVER (ORDER BY mid + high DESC, client_id) AS INT) AS r
        mid + high AS total
 FROM g ORDER BY mid + high DESC, client_id LIMIT 20
 """
+
+RECENT_HIGH_INTENT_COMPANIES_SQL = """
+SELECT s.client_id, s.corporate_no, c.company_id, c.name, s.change_date, s.previous_level
+FROM intent_scores s JOIN companies c ON c.corporate_no = CAST(s.corporate_no AS VARCHAR)
+WHERE s.level = 3
+ORDER BY s.change_date DESC, s.client_id, s.corporate_no, c.company_id LIMIT 100
+"""

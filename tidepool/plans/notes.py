@@ -52,3 +52,20 @@ SELECT id, CAST(length AS INT) AS length,
        CASE WHEN length >= 50 AND kw THEN 'high' WHEN length >= 50 THEN 'medium' ELSE 'low' END AS tier
 FROM n
 """
+
+NOTE_KEYWORD_CATEGORIES_SQL = """
+SELECT * FROM (VALUES ('budget'), ('competition'), ('churn_risk'), ('expansion'), ('meeting')) c(category)
+JOIN (
+  SELECT 'budget' AS category, count(*) FILTER (WHERE regexp_matches(lower(content), '予算|budget|見積|pricing')) AS notes,
+         100.0 * count(*) FILTER (WHERE regexp_matches(lower(content), '予算|budget|見積|pricing')) / count(*) AS pct
+  FROM account_notes
+  UNION ALL SELECT 'competition', count(*) FILTER (WHERE regexp_matches(lower(content), '競合|competitor')),
+         100.0 * count(*) FILTER (WHERE regexp_matches(lower(content), '競合|competitor')) / count(*) FROM account_notes
+  UNION ALL SELECT 'churn_risk', count(*) FILTER (WHERE regexp_matches(lower(content), '解約|懸念|left')),
+         100.0 * count(*) FILTER (WHERE regexp_matches(lower(content), '解約|懸念|left')) / count(*) FROM account_notes
+  UNION ALL SELECT 'expansion', count(*) FILTER (WHERE regexp_matches(lower(content), '追加|導入|renewal|更新')),
+         100.0 * count(*) FILTER (WHERE regexp_matches(lower(content), '追加|導入|renewal|更新')) / count(*) FROM account_notes
+  UNION ALL SELECT 'meeting', count(*) FILTER (WHERE regexp_matches(lower(content), '訪問|打ち合わせ|demo')),
+         100.0 * count(*) FILTER (WHERE regexp_matches(lower(content), '訪問|打ち合わせ|demo')) / count(*) FROM account_notes
+) USING (category)
+"""

@@ -137,3 +137,12 @@ SELECT 'ALL', strftime(event_date, '%Y-%m'), count(DISTINCT visitor_id),
        min(event_date), max(event_date)
 FROM flat GROUP BY 2
 """
+
+ORG_ID_MATCH_RATE_SQL = FLAT_EVENTS_SQL + """
+, acc AS (SELECT DISTINCT account_id FROM companies WHERE account_id IS NOT NULL)
+SELECT count(*) AS events, count(org_id) AS with_org,
+       count(*) FILTER (WHERE org_id IN (SELECT account_id FROM acc)) AS matched,
+       100.0 * count(*) FILTER (WHERE org_id IN (SELECT account_id FROM acc)) / count(*) AS match_pct,
+       count(DISTINCT org_id) FILTER (WHERE org_id NOT IN (SELECT account_id FROM acc)) AS unmatched_orgs
+FROM flat
+"""
