@@ -57,7 +57,7 @@ def worker_state(key: str, make: Callable[[], object]) -> object:
     return home.__dict__[key]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``size`` bytes of text, one row at least."""
     for batch in batches:
         start = 0

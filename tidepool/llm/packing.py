@@ -33,7 +33,7 @@ ship_by_value(__name__)
 # Pieces that one numbering covers on average.
 GROUP_ROWS = 5000
 # Distinct words a worker remembers, and the longest word it does.
-WORDS_KEPT, WORD_BYTES = 2_000_000, 64
+WORDS_KEPT, WORD_BYTES = 500_000, 64
 
 
 class WordIds(dict):
