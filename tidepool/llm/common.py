@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidepool.functions.shipping import ship_by_value
 from tidepool.sources.storage import new_work_dir
@@ -31,6 +32,14 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def schema_with(df: DataFrame, **types: str) -> StructType:
+    """The schema of ``df`` with further columns at its end."""
+    schema = StructType(list(df.schema.fields))
+    for name, kind in types.items():
+        schema.add(name, kind)
+    return schema
+
+
 def null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join in which a NULL key matches a NULL key; ``right`` adds its other columns."""
     renamed = right.withColumnsRenamed({k: f"__{k}" for k in keys})
