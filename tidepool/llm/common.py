@@ -34,10 +34,8 @@ def settle(df: DataFrame, name: str) -> DataFrame:
 
 def schema_with(df: DataFrame, **types: str) -> StructType:
     """The schema of ``df`` with further columns at its end."""
-    schema = StructType(list(df.schema.fields))
-    for name, kind in types.items():
-        schema.add(name, kind)
-    return schema
+    added = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
+    return StructType([*df.schema.fields, *added.fields])
 
 
 def null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
