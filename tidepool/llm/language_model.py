@@ -108,7 +108,8 @@ def _totals(blocks: DataFrame, groups: int) -> DataFrame:
                     rows += [{"block": row["block"], "part": first + g, "keys": keys[a:b].tobytes(),
                               "counts": counts[a:b].astype("<u4").tobytes()}
                              for g, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
-                yield pa.RecordBatch.from_pylist(rows)
+                yield pa.RecordBatch.from_pylist(rows, pa.schema([
+                    ("block", pa.int64()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
     def answer(key: tuple, table: pa.Table) -> pa.Table:
         part = key[0].as_py()
