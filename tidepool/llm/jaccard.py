@@ -35,7 +35,9 @@ ship_by_value(__name__)
 
 # Rows of documents whose signatures one task groups, on average.
 GROUP_DOCS = 4000
-SKETCH_WORDS = 8
+SKETCH_WORDS = 16
+# Size of the table that tells wanted documents from most others.
+SLOTS = 1 << 22
 STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                   0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -116,39 +118,42 @@ def _sketch(shingles: np.ndarray) -> list[int]:
     return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
 
 
-def _scan(docs: DataFrame, width: int, threshold: int, groups: int) -> DataFrame:
-    """Per document its set's id and size (group -1); per block of documents and group, its signatures."""
+def _summaries(docs: DataFrame, width: int) -> DataFrame:
+    """Per document: doc_id, its set's id (a hash of the whole set) and size n, and its sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import xxhash
-        for batch in slices(batches, size=8 << 20):
+        for batch in slices(batches):
             sets = [shingle_set(t, width) for t in texts_as_bytes(batch)]
-            sizes = np.array([len(s) for s in sets])
-            ids = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) if len(s) else 0 for s in sets],
-                           np.uint64).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(sets), -1), pa.int32()), batch.column("doc_id"), pa.array(ids),
-                 pa.array(sizes, pa.int64()), pa.nulls(len(sets), pa.binary()), pa.nulls(len(sets), pa.binary())],
-                names)
-            _, once = np.unique(ids, return_index=True)
-            once = once[sizes[once] > 0]
+                [batch.column("doc_id"), pa.array(_set_ids(sets)), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))], ["doc_id", "set_id", "n", "sketch"])
+
+    return docs.mapInArrow(run, "doc_id long, set_id long, n long, sketch array<long>")
+
+
+def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    import xxhash
+    return np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).astype(np.int64)
+
+
+def _signature_blocks(docs: DataFrame, width: int, threshold: int, groups: int) -> DataFrame:
+    """Signatures and their sets' ids as bytes, one row per block of documents and range of signatures."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, size=8 << 20):
+            sets = [s for s in (shingle_set(t, width) for t in texts_as_bytes(batch)) if len(s)]
+            ids, once = np.unique(_set_ids(sets), return_index=True)
             if not len(once):
                 continue
             keys, owner = signatures([sets[i] for i in once], threshold)
             order = np.argsort(keys)
-            keys, owner = keys[order], ids[once][owner[order]]
+            keys, owner = keys[order], ids[owner[order]]
             edges = np.searchsorted(((keys >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32),
                                     np.arange(groups + 1))
-            rows = [(g, keys[a:b].tobytes(), owner[a:b].tobytes()) for g, (a, b) in
-                    enumerate(zip(edges[:-1], edges[1:])) if a < b]
-            if rows:
-                group, signs, owners = zip(*rows)
-                nothing = pa.nulls(len(rows), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(group, pa.int32()), nothing, nothing, nothing, pa.array(signs, pa.binary()),
-                     pa.array(owners, pa.binary())], names)
+            rows = [{"part": g, "signs": keys[a:b].tobytes(), "owners": owner[a:b].tobytes()}
+                    for g, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([
+                ("part", pa.int32()), ("signs", pa.binary()), ("owners", pa.binary())]))
 
-    names = ["part", "doc_id", "set_id", "n", "signs", "owners"]
-    return docs.mapInArrow(run, "part int, doc_id long, set_id long, n long, signs binary, owners binary")
+    return docs.mapInArrow(run, "part int, signs binary, owners binary")
 
 
 def shared_signatures(key: tuple, table: pa.Table) -> pa.Table:
@@ -164,9 +169,35 @@ def shared_signatures(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"sign": signs[several], "set_id": owners[several]})
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) whose similarity reaches the threshold."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verified(pairs: DataFrame, first: DataFrame, docs: DataFrame, width: int, threshold: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose similarity reaches the threshold, by their first documents' texts."""
+    pairs = settle(pairs, "set_pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(
+        first.select("set_id", F.col("first").alias("doc_id")), "set_id")
+    wanted = settle(wanted, "wanted_sets")
+    # A table of fixed size tells most other documents apart before any text is moved.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int")
+    marked = np.zeros(SLOTS, bool)
+    marked[wanted.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy()] = True
+    table = docs.sparkSession.sparkContext.broadcast(np.packbits(marked))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(table.value).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(bits[batch.column("slot").to_numpy()])).select(["doc_id", "text"])
+
+    texts = docs.where("doc_id IS NOT NULL").withColumn("slot", slot).mapInArrow(chosen, "doc_id long, text string")
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("set_id"), pa.array([shingle_set(t, width).tobytes() for t in texts_as_bytes(batch)],
+                                                  pa.binary())], ["set_id", "shingles"])
+
+    sets = settle(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]).select("set_id", "text").mapInArrow(
+        contents, "set_id long, shingles binary"), "set_contents")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
@@ -175,9 +206,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
                 keep.append(100 * both >= threshold * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    x = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-    y = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    x, y = (sets.select(F.col("set_id").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "x"), ("b", "y")))
+    return settle(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"),
+                  "set_links")
 
 
 def _may_link(threshold: int) -> Column:
@@ -198,42 +229,35 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 80) -> D
     no shingles and link with nothing.  Rows that repeat are returned each time.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    scanned = settle(_scan(docs, width, threshold, max(1, docs.count() // GROUP_DOCS)), "shingles")
-    per_doc = scanned.where("part < 0").select("doc_id", "set_id", "n")
-    first = settle(per_doc.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")), "sets")
-    members = settle(scanned.where("part >= 0").select("part", "signs", "owners").groupBy("part").applyInArrow(
+    per_doc = settle(_summaries(docs, width), "shingle_sets")
+    first = settle(per_doc.where("n > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "sets")
+    groups = max(1, per_doc.count() // GROUP_DOCS)
+    members = settle(_signature_blocks(docs, width, threshold, groups).groupBy("part").applyInArrow(
         shared_signatures, "sign long, set_id long"), "signatures")
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets = [shingle_set(t, width) for t in texts_as_bytes(batch)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("set_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary()),
-                 pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))], ["set_id", "n", "shingles", "sketch"])
-
-    wanted = members.select("set_id").distinct().join(first, "set_id").withColumnRenamed("first", "doc_id")
-    sets = settle(docs.dropDuplicates(["doc_id"]).join(wanted, "doc_id").select("set_id", "text").mapInArrow(
-        contents, "set_id long, n long, shingles binary, sketch array<long>"), "set_contents")
-
     ends = members.groupBy("sign").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    near = members.join(ends, "sign").select(F.explode(F.array("low", "high")).alias("b"), "set_id").where(
-        "b != set_id").select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")).distinct()
-    links = settle(_verified(near, sets, threshold), "set_links")
+    near = settle(members.join(ends, "sign").select(F.explode(F.array("low", "high")).alias("b"), "set_id").where(
+        "b != set_id").select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")).distinct(),
+        "set_pairs")
+    about = first.select("set_id", "n", "sketch")
+    p, q = (about.select(F.col("set_id").alias(k), F.struct("n", "sketch").alias(v)) for k, v in (("a", "p"), ("b", "q")))
+    links = _verified(near.join(p, "a").join(q, "b").where(_may_link(threshold)).select("a", "b"), first, docs, width,
+                      threshold)
 
     # Groups whose members are still apart are compared in full.
     group = components(links).withColumnRenamed("id", "set_id")
-    placed = settle(members.join(group, "set_id", "left").withColumn("group", F.coalesce("component", "set_id")),
-                    "signature_groups")
+    placed = settle(members.join(group, "set_id", "left").select(
+        "sign", "set_id", F.coalesce("component", "set_id").alias("group")), "signature_groups")
     apart = placed.groupBy("sign").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count("*").alias("m"))
-    rest = placed.join(apart.where("x < y AND m > 3").select("sign"), "sign").join(
-        sets.select("set_id", "n", "sketch"), "set_id").select("sign", "set_id", "group", "n", "sketch")
+    rest = placed.join(apart.where("x < y AND m > 3").select("sign"), "sign").join(about, "set_id")
     pairs = rest.alias("p").join(rest.alias("q"), (F.col("p.sign") == F.col("q.sign"))
                                  & (F.col("p.group") < F.col("q.group")) & _may_link(threshold)).select(
         F.greatest("p.set_id", "q.set_id").alias("a"), F.least("p.set_id", "q.set_id").alias("b")).distinct()
-    more = _verified(pairs.join(near, ["a", "b"], "left_anti"), sets, threshold)
+    more = _verified(pairs.join(near, ["a", "b"], "left_anti"), first, docs, width, threshold)
 
     # Nodes become the first document of each set, so a component is named by its smallest doc_id.
+    first = first.select("set_id", "first")
     named = links.unionByName(more).join(first.withColumnsRenamed({"set_id": "a", "first": "x"}), "a").join(
         first.withColumnsRenamed({"set_id": "b", "first": "y"}), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
     joined = first.join(components(named), F.col("id") == F.col("first"), "left").select(
