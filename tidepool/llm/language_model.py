@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.shipping import ship_by_value
 from tidepool.llm.common import settle, slices, texts_as_bytes
-from tidepool.llm.words import mixed, word_hashes
+from tidepool.llm.words import from_planes, mixed, planes, word_hashes
 from tidepool.sources.tables import read_table
 
 ship_by_value(__name__)
@@ -44,7 +44,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
     """Documents (doc_id, text, train, tune) as blocks of word numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import uuid
-        for batch in slices(batches, size=8 << 20):
+        for batch in slices(batches, size=3 << 20):
             texts = texts_as_bytes(batch)
             ids, train, tune = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "train", "tune"))
             for kind in (False, True):
@@ -56,8 +56,8 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([{
                     "block": uuid.uuid4().int >> 66, "tune": kind, "doc_ids": ids[rows].astype("<i8").tobytes(),
                     "train": train[rows].astype(np.uint8).tobytes(),
-                    "sizes": np.array([len(h) for h in hashed], "<i8").tobytes(), "words": words.tobytes(),
-                    "tokens": tokens.astype("<u4").tobytes()}], schema)
+                    "sizes": np.array([len(h) for h in hashed], "<i8").tobytes(), "words": planes(words),
+                    "tokens": planes(tokens.astype("<u4"))}], schema)
 
     schema = pa.schema([("block", pa.int64()), ("tune", pa.bool_()),
                         *((c, pa.binary()) for c in ("doc_ids", "train", "sizes", "words", "tokens"))])
@@ -71,8 +71,8 @@ class Block:
         self.doc_ids = np.frombuffer(row["doc_ids"], "<i8")
         self.train = np.frombuffer(row["train"], np.uint8).astype(bool)
         self.sizes = np.frombuffer(row["sizes"], "<i8")
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], "<u4").astype(np.int64)
+        self.words = from_planes(row["words"], "<u8")
+        self.tokens = from_planes(row["tokens"], "<u4").astype(np.int64)
         self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.before = np.concatenate([[0], self.tokens[:-1]])
@@ -105,7 +105,7 @@ def _totals(blocks: DataFrame, groups: int) -> DataFrame:
                 rows = []
                 for first, keys, counts in zip((0, groups), (block.words, block.pairs), block.counts()):
                     edges = _ranges(keys, groups)
-                    rows += [{"block": row["block"], "part": first + g, "keys": keys[a:b].tobytes(),
+                    rows += [{"block": row["block"], "part": first + g, "keys": planes(keys[a:b]),
                               "counts": counts[a:b].astype("<u4").tobytes()}
                              for g, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([
@@ -114,7 +114,7 @@ def _totals(blocks: DataFrame, groups: int) -> DataFrame:
     def answer(key: tuple, table: pa.Table) -> pa.Table:
         part = key[0].as_py()
         lengths = [len(k) // 8 for k in table["keys"].to_pylist()]
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
+        keys = np.concatenate([from_planes(k, "<u8") for k in table["keys"].to_pylist()])
         counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4")
         found, place = np.unique(keys, return_inverse=True)
         total = np.bincount(place, weights=counts, minlength=len(found)).astype(np.int64)

@@ -9,7 +9,7 @@ from tidepool.llm.common import worker_state
 
 ship_by_value(__name__)
 
-WORDS_KEPT, WORD_BYTES = 500_000, 64
+WORDS_KEPT, WORD_BYTES = 100_000, 64
 
 
 class WordHashes(dict):
@@ -44,3 +44,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+def planes(numbers: np.ndarray) -> bytes:
+    """Numbers as one run of bytes per digit of base 256; slowly changing high digits compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
