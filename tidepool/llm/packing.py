@@ -23,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tidepool.functions.shipping import ship_by_value
 from tidepool.llm.common import settle, slices, texts_as_bytes, worker_state
@@ -204,7 +205,7 @@ def packed_tokens(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, en
     return pack(settle(tokenized_pieces(docs, tokenizer_file, capacity, end_id), "token_pieces"), capacity)
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def _crc32(data: pd.Series) -> pd.Series:
     return data.map(zlib.crc32).astype("int64")
 
