@@ -34,6 +34,9 @@ ship_by_value(__name__)
 GROUP_DOCS = 4000
 END, START = np.uint64(0x5DEECE66D1234567), np.uint64(0x2545F4914F6CDD1D)
 PAIR = np.uint64(0x9E3779B97F4A7C15)
+# Low bytes of a hash that are sent.  A range holds a few million keys at any size of the corpus, which 48 bits
+# tell apart.
+KEY_BYTES = 6
 # Steps per factor of e in which estimates are grouped for learning the weights.
 GRAIN = 8
 NEVER = -10_000
@@ -44,7 +47,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
     """Documents (doc_id, text, train, tune) as blocks of word numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import uuid
-        for batch in slices(batches, size=3 << 20):
+        for batch in slices(batches, size=4 << 20):
             texts = texts_as_bytes(batch)
             ids, train, tune = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "train", "tune"))
             for kind in (False, True):
@@ -105,7 +108,7 @@ def _totals(blocks: DataFrame, groups: int) -> DataFrame:
                 rows = []
                 for first, keys, counts in zip((0, groups), (block.words, block.pairs), block.counts()):
                     edges = _ranges(keys, groups)
-                    rows += [{"block": row["block"], "part": first + g, "keys": planes(keys[a:b]),
+                    rows += [{"block": row["block"], "part": first + g, "keys": planes(keys[a:b])[:KEY_BYTES * (b - a)],
                               "counts": counts[a:b].astype("<u4").tobytes()}
                              for g, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([
@@ -113,12 +116,13 @@ def _totals(blocks: DataFrame, groups: int) -> DataFrame:
 
     def answer(key: tuple, table: pa.Table) -> pa.Table:
         part = key[0].as_py()
-        lengths = [len(k) // 8 for k in table["keys"].to_pylist()]
-        keys = np.concatenate([from_planes(k, "<u8") for k in table["keys"].to_pylist()])
+        sent = table["keys"].to_pylist()
+        lengths = [len(k) // KEY_BYTES for k in sent]
+        keys = np.concatenate([from_planes(k + bytes((8 - KEY_BYTES) * n), "<u8") for k, n in zip(sent, lengths)])
         counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4")
         found, place = np.unique(keys, return_inverse=True)
         total = np.bincount(place, weights=counts, minlength=len(found)).astype(np.int64)
-        rows = [{"block": b, "part": part, "totals": t.astype("<u4" if t.max(initial=0) < 2 ** 32 else "<u8").tobytes()}
+        rows = [{"block": b, "part": part, "totals": planes(t.astype("<u4" if t.max(initial=0) < 2 ** 32 else "<u8"))}
                 for b, t in zip(table["block"].to_pylist(), np.split(total[place], np.cumsum(lengths)[:-1]))]
         if part < groups:
             rows.append({"block": -1, "part": part, "words": int((total > 0).sum()), "tokens": int(total.sum())})
@@ -136,7 +140,7 @@ def _join_totals(block: Block, answers: list[dict], groups: int) -> tuple[np.nda
     out = []
     for first, keys in ((0, block.words), (groups, block.pairs)):
         edges = _ranges(keys, groups)
-        parts = [np.frombuffer(held[first + g], "<u4" if len(held[first + g]) == 4 * (b - a) else "<u8").astype(np.int64)
+        parts = [from_planes(held[first + g], "<u4" if len(held[first + g]) == 4 * (b - a) else "<u8").astype(np.int64)
                  for g, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
         out.append(np.concatenate(parts))
     return out[0], out[1]
