@@ -117,13 +117,16 @@ def train(texts: list[bytes], languages: list[str], dimensions: int = 16, epochs
     return model
 
 
-def fit_languages(labelled: DataFrame, sample_rows: int = 4000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, sample_rows: int = 1500) -> LanguageModel:
     """Train on at most ``sample_rows`` rows of (doc_id, text, lang), drawn by a hash of doc_id.
 
     Rows without text or lang are skipped.
     """
-    sample = (labelled.where("lang IS NOT NULL AND length(text) > 0").select("doc_id", "text", "lang")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_rows).collect())
+    rows = labelled.where("lang IS NOT NULL AND text != ''").withColumn("_draw", F.xxhash64("doc_id"))
+    # The border is found on the hashes alone, so that only the sample's texts travel.
+    border = rows.select("_draw").orderBy("_draw").limit(sample_rows).agg(F.max("_draw")).first()[0]
+    sample = rows.where(F.col("_draw") <= F.lit(border)).select("_draw", "text", "lang").limit(2 * sample_rows).collect()
+    sample = sorted(sample)[:sample_rows]
     return train([r["text"].encode() for r in sample], [r["lang"] for r in sample])
 
 
