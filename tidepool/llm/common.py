@@ -21,6 +21,16 @@ ship_by_value(__name__)
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df`` itself, with its session set to pass rows to Python in batches of 8 MB at most.
+
+    Rows hold whole texts or blocks of vectors; Spark's own limit of 64 MB is
+    held several times over by each task.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return df
+
+
 def settle(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared working folder and read it back.
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.shipping import ship_by_value
-from tidepool.llm.common import settle, slices, texts_as_bytes
+from tidepool.llm.common import in_small_batches, settle, slices, texts_as_bytes
 from tidepool.llm.graph import components
 from tidepool.llm.words import mixed, word_hashes
 from tidepool.sources.tables import read_table
@@ -138,7 +138,7 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
 def _signature_blocks(docs: DataFrame, width: int, threshold: int, groups: int) -> DataFrame:
     """Signatures and their sets' ids as bytes, one row per block of documents and range of signatures."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=4 << 20):
+        for batch in slices(batches, size=3 << 20):
             sets = [s for s in (shingle_set(t, width) for t in texts_as_bytes(batch)) if len(s)]
             ids, once = np.unique(_set_ids(sets), return_index=True)
             if not len(once):
@@ -228,7 +228,7 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 80) -> D
     smallest doc_id reachable by links.  NULL texts and those without words have
     no shingles and link with nothing.  Rows that repeat are returned each time.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
     per_doc = settle(_summaries(docs, width), "shingle_sets")
     first = settle(per_doc.where("n > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "sets")

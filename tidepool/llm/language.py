@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.shipping import ship_by_value
-from tidepool.llm.common import schema_with, slices, texts_as_bytes
+from tidepool.llm.common import in_small_batches, schema_with, slices, texts_as_bytes
 from tidepool.sources.tables import read_table
 
 ship_by_value(__name__)
@@ -138,7 +138,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     added = ["lang_pred", "lang_score", "lang_accepted"]
-    kept = docs.drop(*added)
+    kept = in_small_batches(docs).drop(*added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.shipping import ship_by_value
-from tidepool.llm.common import settle, slices, texts_as_bytes
+from tidepool.llm.common import in_small_batches, settle, slices, texts_as_bytes
 from tidepool.llm.words import from_planes, mixed, planes, word_hashes
 from tidepool.sources.tables import read_table
 
@@ -206,7 +206,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     is that token alone.  Rows that repeat are counted and scored each time.
     """
     tune = F.col("train") & (F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0)
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("train", F.lit(False)).alias("train"))
+    rows = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text", F.coalesce("train", F.lit(False)).alias("train"))
     groups = max(1, rows.count() // GROUP_DOCS)
     blocks = _blocks(rows.withColumn("tune", tune))
     totals = _totals(blocks, groups)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tidepool.functions.shipping import ship_by_value
-from tidepool.llm.common import settle, slices, texts_as_bytes, worker_state
+from tidepool.llm.common import in_small_batches, settle, slices, texts_as_bytes, worker_state
 from tidepool.sources.tables import read_table
 
 ship_by_value(__name__)
@@ -34,7 +34,7 @@ ship_by_value(__name__)
 # Pieces that one numbering covers on average.
 GROUP_ROWS = 5000
 # Distinct words a worker remembers, and the longest word it does.
-WORDS_KEPT, WORD_BYTES = 500_000, 64
+WORDS_KEPT, WORD_BYTES = 250_000, 64
 
 
 class WordIds(dict):
@@ -89,7 +89,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
                 ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, piece int, start long, length long, ids binary")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.shipping import ship_by_value
-from tidepool.llm.common import schema_with, slices
+from tidepool.llm.common import in_small_batches, schema_with, slices
 from tidepool.sources.tables import read_table
 
 ship_by_value(__name__)
@@ -283,7 +283,7 @@ def find_personal_data(docs: DataFrame, model: ChainModel | None = None, name: s
     Without a model one is trained from ``example_table``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model or train(example_table()))
-    kept = docs.drop(name)
+    kept = in_small_batches(docs).drop(name)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32()),
                                ("by_pattern", pa.bool_())]))
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.shipping import ship_by_value
-from tidepool.llm.common import settle
+from tidepool.llm.common import in_small_batches, settle
 from tidepool.llm.vectors import is_complete, matrices
 from tidepool.sources.tables import read_table
 
@@ -98,7 +98,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0
                         pa.array(np.concatenate([f[2] for f in found]).astype(np.int64))],
                         ["query_id", "vec_id", "score"])
 
-    pairs = queries.crossJoin(stored).where("q_dims = dims")
+    pairs = in_small_batches(queries).crossJoin(stored).where("q_dims = dims")
     found = pairs.mapInArrow(run, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.shipping import ship_by_value
-from tidepool.llm.common import schema_with, slices, worker_state
+from tidepool.llm.common import in_small_batches, schema_with, slices, worker_state
 from tidepool.sources.tables import read_table
 
 ship_by_value(__name__)
 
 SPACE = "▁"  # stands for the space before a word
 UNKNOWN_PENALTY = 10.0
-WORDS_KEPT, WORD_CHARS = 500_000, 64
+WORDS_KEPT, WORD_CHARS = 250_000, 64
 
 
 class PieceCounts(dict):
@@ -86,7 +86,7 @@ def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]]) -> DataFr
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     name = f"piece counts {hash(tuple(vocabulary))}"
-    kept = docs.drop("n_tokens")
+    kept = in_small_batches(docs).drop("n_tokens")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = worker_state(name, lambda: PieceCounts(shared.value))
