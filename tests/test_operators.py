@@ -200,3 +200,40 @@ def test_arms_disjoint_and_balanced_sample(spark, data_dir):
     per = {r.arm: r["count"] for r in s.groupBy("arm").count().collect()}
     assert per.get("control", 0) <= per["treatment"]
     assert s.groupBy("user_id", "side").count().where("count > 10").count() == 0
+
+
+def test_impossible_event_dates_are_left_out(spark):
+    from tidepool.operators.usage import flat_events
+    schema = ("event_date string, intraday boolean, event_name string, visitor_id string, event_ts timestamp, "
+              "event_params array<struct<key:string,value:struct<string_value:string,int_value:bigint>>>, "
+              "user_properties array<struct<key:string,value:struct<string_value:string>>>")
+    rows = [(d, False, "page_view", "v", None, [], []) for d in ("20250930", "20250931", "2025093x")]
+    assert [str(r.event_date) for r in flat_events(spark.createDataFrame(rows, schema)).collect()] == ["2025-09-30"]
+
+
+def test_whole_texts_are_scored_and_failures_stay_single(spark):
+    from tidepool.operators.scoring import POSITIVE_WORDS, batch_label, keyword_scorer
+    word = sorted(POSITIVE_WORDS)[0]
+    texts = ["x " * 300 + f"{word} {word}", "plain", "broken"]
+
+    def scorer(batch):
+        if "broken" in batch:
+            raise ValueError("made up for the test")
+        return keyword_scorer(batch)
+
+    df = spark.createDataFrame(list(enumerate(texts)), "post_id int, content string").coalesce(1)
+    got = {r.post_id: (r.positivity, r.status) for r in batch_label(df, scorer).collect()}
+    assert got == {0: (5, "ok"), 1: (3, "ok"), 2: (2, "failed")}
+
+
+def test_ranks_hold_when_rows_carry_more_columns(spark):
+    df = spark.range(20000).selectExpr("id % 7 AS v", "id", "repeat('x', int(id % 50)) AS more")
+    ranks = ordered_rank(df, [F.col("v"), F.col("id")], partitions=5).select("_rank").distinct().count()
+    assert ranks == 20000
+
+
+def test_activity_reads_no_post_text(spark, data_dir):
+    from tidepool.plans.audience import daily_audience_activity
+    plan = daily_audience_activity(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    schema = plan[plan.index("ReadSchema"):]
+    assert "content" not in schema and "media" not in schema

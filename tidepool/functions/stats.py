@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tidepool.functions.shipping import ship_by_value
+from tidepool.sources.storage import new_work_dir
 
 ship_by_value(__name__)
 
@@ -49,6 +50,10 @@ def ordered_rank(df: DataFrame, order: list[Column], by: list[str] = (),
     s = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
            .withColumn("_pid", F.spark_partition_id())
            .withColumn("_mid", F.monotonically_increasing_id()))
+    # Both uses below must see the same partitions, so the sorted rows are stored.
+    path = new_work_dir(spark, "ranked")
+    s.write.parquet(path)
+    s = spark.read.schema(s.schema).parquet(path)
     stats = s.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
@@ -63,33 +68,28 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: list
                     count_col: str | None = None) -> DataFrame:
     """Linearly interpolated quantiles (the 'linear' rule) of ``value`` per group.
 
-    NULL values are skipped; groups with no value are absent.  Returns the
+    Rows are counted per value before anything is shuffled, so a value that
+    fills most of a column is one row; running counts over the distinct values
+    then place each quantile.  NULL values are skipped; groups with no value are absent.  Returns the
     ``by`` columns, one double column per entry of ``probs`` and, when
     ``count_col`` is given, the count of non-null values.
     """
     by = list(by)
-    base = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = ordered_rank(base, [F.col("_v").asc()], by)
-    keep = F.lit(False)
-    for p in probs.values():
-        h = (F.col("_n") - 1) * F.lit(float(p))
-        keep = keep | (F.col("_rank") == F.floor(h)) | (F.col("_rank") == F.ceil(h))
-    picked = ranked.where(keep)
-    aggs = [F.first("_n").alias("_n")]
-    for name, p in probs.items():
-        h = (F.col("_n") - 1) * F.lit(float(p))
-        aggs.append(F.max(F.when(F.col("_rank") == F.floor(h), F.col("_v"))).alias(f"_lo_{name}"))
-        aggs.append(F.max(F.when(F.col("_rank") == F.ceil(h), F.col("_v"))).alias(f"_hi_{name}"))
-    g = picked.groupBy(*by).agg(*aggs)
-    cols = [F.col(c) for c in by]
+    values = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()).groupBy(
+        *by, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    group = Window.partitionBy(*by)
+    values = values.withColumn("_n", F.sum("_cnt").over(group)).withColumn("_end", F.sum("_cnt").over(group.orderBy("_v")))
+    aggs, cols = [F.first("_n").alias("_n")], [F.col(c) for c in by]
     for name, p in probs.items():
         h = (F.col("_n") - 1) * F.lit(float(p))
-        frac = h - F.floor(h)
+        for edge, place in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            here = (place < F.col("_end")) & (place >= F.col("_end") - F.col("_cnt"))
+            aggs.append(F.max(F.when(here, F.col("_v"))).alias(f"_{edge}_{name}"))
         lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
-        cols.append((lo + frac * (hi - lo)).alias(name))
+        cols.append((lo + (h - F.floor(h)) * (hi - lo)).alias(name))
     if count_col:
         cols.append(F.col("_n").cast("bigint").alias(count_col))
-    return g.select(*cols)
+    return values.groupBy(*by).agg(*aggs).select(*cols)
 
 
 # --- p-values, evaluated on aggregated rows only -------------------------

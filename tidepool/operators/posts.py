@@ -25,7 +25,8 @@ CLEAN_POST_COLUMNS = [
 
 def handle_from_url(url) -> F.Column:
     """Author handle: the URL segment before ``/status``; no match gives NULL."""
-    return F.nullif(F.regexp_extract(url, HANDLE_PATTERN, 1), F.lit(""))
+    handle = F.regexp_extract(url, HANDLE_PATTERN, 1)
+    return F.when(handle != "", handle)
 
 
 def flatten_snapshots(raw: DataFrame) -> DataFrame:

@@ -43,33 +43,34 @@ def sentiment_of(positivity: int | None) -> str:
     return "positive" if positivity >= 5 else "neutral" if positivity >= 3 else "negative"
 
 
+def _scored(scorer: Callable[[list[str]], list[tuple[int, int]]], texts: list[str]) -> list[tuple]:
+    """(malice, positivity, sentiment, status) per text; when a call fails its texts are tried one by one."""
+    try:
+        found = list(scorer(texts))
+    except Exception:  # the scorer is the caller's; a failure is recorded per text below
+        found = []
+    if len(found) == len(texts):
+        return [(malice, positivity, sentiment_of(positivity), "ok") for malice, positivity in found]
+    if len(texts) == 1:
+        return [(*FAILED, "failed")]
+    return [row for text in texts for row in _scored(scorer, [text])]
+
+
 def batch_label(df: DataFrame, scorer: Callable[[list[str]], list[tuple[int, int]]] = keyword_scorer,
-                batch: int = 10, max_chars: int = 300, key: str = "post_id", text: str = "content") -> DataFrame:
-    """Score texts (truncated to ``max_chars``) in batches of ``batch``.
+                batch: int = 10, key: str = "post_id", text: str = "content") -> DataFrame:
+    """Score whole texts in batches of ``batch``.
 
-    A batch whose call fails or returns the wrong number of results is
-    stored as (malice NULL, positivity 2, neutral) with status 'failed';
-    the status column tells these apart from a real positivity of 2.
+    A text whose own call fails is stored as (malice NULL, positivity 2,
+    neutral) with status 'failed'; the status column tells it apart from a real
+    positivity of 2.
     """
     keep = [c for c in df.columns if c not in (text,)]
-    x = df.select(*keep, F.substring(F.col(text), 1, max_chars).alias("_text"))
+    x = df.select(*keep, F.col(text).alias("_text"))
 
     def run(batches):
         for pdf in batches:
-            rows = []
-            for start in range(0, len(pdf), batch):
-                chunk = pdf.iloc[start:start + batch]
-                try:
-                    res = list(scorer(chunk["_text"].tolist()))
-                    ok = len(res) == len(chunk)
-                except Exception:  # the scorer's failure is recorded per batch
-                    ok = False
-                for i in range(len(chunk)):
-                    if ok:
-                        mal, posv = res[i]
-                        rows.append((mal, posv, sentiment_of(posv), "ok"))
-                    else:
-                        rows.append((*FAILED, "failed"))
+            texts = pdf["_text"].tolist()
+            rows = [r for start in range(0, len(texts), batch) for r in _scored(scorer, texts[start:start + batch])]
             out = pdf.drop(columns=["_text"]).copy()
             out["malice"] = pd.array([r[0] for r in rows], dtype="Int32")
             out["positivity"] = pd.array([r[1] for r in rows], dtype="Int32")
@@ -83,7 +84,8 @@ def batch_label(df: DataFrame, scorer: Callable[[list[str]], list[tuple[int, int
 
 def label_incrementally(df: DataFrame, cache: DataFrame, scorer=keyword_scorer, key: str = "post_id",
                         text: str = "content") -> DataFrame:
-    """Stored labels for known ids, and scores for ids not yet labelled."""
+    """Stored labels for known ids, and scores for ids not yet labelled; one row per id."""
+    cache = cache.groupBy(key).agg(F.min(F.struct("source", "sentiment")).alias("_s")).select(key, "_s.*")
     fresh = df.join(cache.select(key).distinct(), key, "left_anti")
     scored = batch_label(fresh.select(key, "source", text), scorer, key=key, text=text) \
         .select(key, "source", "sentiment", F.lit("scored").alias("origin"), "status")

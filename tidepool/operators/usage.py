@@ -49,7 +49,7 @@ def flat_events(events: DataFrame, start: str = "2025-06-01", end: str = "2025-1
     require_columns(events, EVENT_FIELDS, "web_events")
     s, e = start.replace("-", ""), end.replace("-", "")
     valid = F.col("event_date").rlike(r"^[0-9]{8}$")
-    day = F.to_date(F.when(valid, F.col("event_date")), "yyyyMMdd")
+    day = F.try_to_date(F.when(valid, F.col("event_date")), "yyyyMMdd")
     kept = events.where((F.col("event_date") >= s) & (F.col("event_date") <= e) & ~F.col("intraday"))
     out = kept.select(
         day.alias("event_date"), "event_ts", "event_name", "visitor_id",
@@ -211,10 +211,10 @@ FUNNEL_STEPS = ["searched", "viewed_company", "used_tracking", "made_list", "dow
 
 def funnel_flags(flat: DataFrame, flags: DataFrame, as_of: str = "2025-11-30", days: int = 90,
                  groups=PAGE_GROUPS) -> DataFrame:
-    """Base accounts (a page view in the last ``days`` days) with one 0/1 flag per step."""
+    """Base accounts (a page view from ``days`` days before ``as_of`` on) with one 0/1 flag per step."""
     end = F.to_date(F.lit(as_of))
     pv = page_views(flat).where(F.col("org_id").isNotNull() & (F.col("event_date") <= end)
-                                & (F.col("event_date") >= F.date_sub(end, days - 1)))
+                                & (F.col("event_date") >= F.date_sub(end, days)))
     grp = page_group("page_location", groups)
     base = pv.groupBy(F.col("org_id").alias("account_id")).agg(
         F.max((grp == "search").cast("int")).alias("searched"),

@@ -10,7 +10,7 @@ from tidepool.functions.time import day_of
 from tidepool.operators import posts as P
 from tidepool.operators.sampling import sample_n, sample_per_group
 from tidepool.plans.common import clean_posts
-from tidepool.sources.storage import new_work_dir, write_delimited, write_parquet
+from tidepool.sources.storage import new_work_dir, path_exists, write_delimited, write_parquet
 from tidepool.sources.tables import read_table
 
 FEATURE_COLUMNS = ["post_id", "day", "hour", "weekday", "has_media", "has_url", "text_length",
@@ -47,10 +47,9 @@ def merge_batches(spark: SparkSession, raw: DataFrame, cut: str, state: str,
     table = f"{state}/table"
 
     def done_batches() -> set[str]:
-        try:
-            return {r[0] for r in spark.read.parquet(log_path).select("batch").distinct().collect()}
-        except Exception:  # no batch merged yet
+        if not path_exists(spark, log_path):  # no batch merged yet
             return set()
+        return {r[0] for r in spark.read.parquet(log_path).select("batch").distinct().collect()}
 
     flat = P.flatten_snapshots(raw.where(F.col("post.id").isNotNull()))
     done = done_batches()
