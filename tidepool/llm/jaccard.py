@@ -34,7 +34,7 @@ from tidepool.sources.tables import read_table
 ship_by_value(__name__)
 
 # Rows of documents whose signatures one task groups, on average.
-GROUP_DOCS = 4000
+GROUP_DOCS = 1500
 SKETCH_WORDS = 16
 # Size of the table that tells wanted documents from most others.
 SLOTS = 1 << 22
@@ -138,7 +138,7 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
 def _signature_blocks(docs: DataFrame, width: int, threshold: int, groups: int) -> DataFrame:
     """Signatures and their sets' ids as bytes, one row per block of documents and range of signatures."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=3 << 20):
+        for batch in slices(batches, size=2 << 20):
             sets = [s for s in (shingle_set(t, width) for t in texts_as_bytes(batch)) if len(s)]
             ids, once = np.unique(_set_ids(sets), return_index=True)
             if not len(once):
