@@ -4,7 +4,8 @@ Cells are fitted on a bounded sample.  Every vector joins the cells of its
 nearest few centres, so near vectors on both sides of a border still meet.
 Inside a cell, vectors are dealt into parts of bounded size, and each pair of
 parts is one task: a cell that holds a third of all vectors is many tasks.  A
-task returns sums and one link per vector, never the pairs.
+task returns sums and one link per vector, never the pairs.  Equal vectors are
+bundled first, so that thousands of copies are compared as a few.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from tidepool.sources.tables import read_table
 ship_by_value(__name__)
 
 PART_ROWS = 1500
+BUNDLE_ROWS = 1000
 
 
 def unit(x: np.ndarray) -> np.ndarray:
@@ -63,8 +65,10 @@ def linked_block(x: np.ndarray, y: np.ndarray | None, cell: int, in_x: np.ndarra
 
 def near_links(vectors: DataFrame, least: float = 0.95, sample_rows: int = 10_000, cell_rows: int = 500,
                most_cells: int = 1000, memberships: int = 3) -> tuple[DataFrame, DataFrame]:
-    """Link counts (vec_id, n) and links that join each group (a, b) among ``vectors`` (vec_id, embedding).
+    """Link counts (vec_id, n) and links that join each group (a, b) among ``vectors``.
 
+    ``vectors`` has vec_id, embedding and copies, the number of vectors that a
+    row stands for; n counts every one of the rows linked with.
     The centres come from ``sample_rows`` vectors at most.  There is one cell
     for each ``cell_rows`` vectors, ``most_cells`` at most.  ``vectors`` must be
     complete, not zero, of one length, and have no vec_id twice.
@@ -83,30 +87,30 @@ def near_links(vectors: DataFrame, least: float = 0.95, sample_rows: int = 10_00
                 many = min(memberships, len(centres.value))
                 own = np.argsort(-(u @ centres.value.T), axis=1, kind="stable")[:, :many].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array([v.tobytes() for v in u], pa.binary()), pa.array(list(own))],
-                    ["vec_id", "unit", "cells"])
+                    [pa.array(ids), batch.column("copies"), pa.array([v.tobytes() for v in u], pa.binary()),
+                     pa.array(list(own))], ["vec_id", "copies", "unit", "cells"])
 
-    placed = settle(vectors.mapInArrow(assign, "vec_id long, unit binary, cells array<int>"), "vector_cells")
+    placed = settle(vectors.mapInArrow(assign, "vec_id long, copies long, unit binary, cells array<int>"), "vector_cells")
     members = placed.withColumn("cell", F.explode("cells"))
     parts = members.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts"))
     part = F.pmod(F.xxhash64("vec_id", "cell"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int")))
     dealt = members.join(F.broadcast(parts), "cell").withColumn("part", part).withColumn("other", other).select(
-        "cell", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "part", "vec_id", "unit",
-        "cells")
+        "cell", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "part", "vec_id", "copies",
+        "unit", "cells")
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         cell, p, q = (k.as_py() for k in key)
         ids, part = table["vec_id"].to_numpy(), table["part"].to_numpy()
         u = np.frombuffer(b"".join(table["unit"].to_pylist()), np.float64).reshape(len(ids), -1)
-        own = np.array(table["cells"].to_pylist())
+        own, copies = np.array(table["cells"].to_pylist()), table["copies"].to_numpy()
         left, right = np.flatnonzero(part == p), np.flatnonzero(part == q)
         counts, label = np.zeros(len(ids), np.int64), ids.copy()
         if len(left) and len(right):
             near = linked_block(u[left], None if p == q else u[right], cell, own[left], own[right], least)
-            counts[left] += near.sum(axis=1)
+            counts[left] += near @ copies[right]
             if p != q:
-                counts[right] += near.sum(axis=0)
+                counts[right] += copies[left] @ near
             highest = np.iinfo(np.int64).max
             while True:  # smallest id reachable inside the block
                 before = label.copy()
@@ -132,13 +136,21 @@ def deduplicate(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     vectors must have one length.
     """
     once = settle(vectors.groupBy(F.col("vec_id").cast("long")).agg(F.min("embedding").alias("embedding")), "vectors")
-    whole = once.where(is_complete(F.col("embedding")) & F.exists("embedding", lambda x: x != 0))
-    counts, links = near_links(whole, least)
+    whole = is_complete(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
+    # Equal vectors go to bundles of about BUNDLE_ROWS at most, which are compared like single vectors.
+    bundle = F.pmod(F.xxhash64("vec_id"), F.lit(once.count() // BUNDLE_ROWS + 1))
+    bundles = settle(once.where(whole).groupBy("embedding", bundle).agg(
+        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.collect_list("vec_id").alias("members")),
+        "vector_bundles")
+    counts, links = near_links(bundles.select("vec_id", "embedding", "copies"), least)
     groups = components(links).withColumnRenamed("id", "vec_id")
-    first = F.coalesce("component", "vec_id")
-    return once.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left").select(
-        "vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), first.alias("component_id"),
-        (first == F.col("vec_id")).alias("kept"))
+    linked = bundles.select("vec_id", "copies", "members").join(counts, "vec_id", "left").join(
+        groups, "vec_id", "left").select(
+        F.explode("members").alias("vec_id"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component_id"))
+    alone = once.where(~whole).select("vec_id", F.lit(0).cast("long").alias("n_links"),
+                                      F.col("vec_id").alias("component_id"))
+    return linked.unionByName(alone).withColumn("kept", F.col("component_id") == F.col("vec_id"))
 
 
 def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
