@@ -63,19 +63,24 @@ def word_count(text: Column) -> Column:
 
 
 def worker_state(key: str, make: Callable[[], object]) -> object:
-    """An object kept for the life of a Python worker process, made on first use.
+    """An object kept by a Python worker process, made on first use, until one with another key is asked for.
 
     Functions shipped by value get fresh globals in every task; caches that
-    should outlive a task live here instead.
+    should outlive a task live here instead.  Workers serve one job after
+    another, so only the latest cache stays.
     """
     home = sys.modules.setdefault("_tidepool_worker_state", types.ModuleType("_tidepool_worker_state"))
-    if key not in home.__dict__:
-        home.__dict__[key] = make()
-    return home.__dict__[key]
+    if getattr(home, "key", None) != key:
+        home.value = None
+        home.key, home.value = key, make()
+    return home.value
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each piece holds about ``size`` bytes of text, one row at least."""
+    """Cut record batches so that each piece holds about ``size`` bytes of text, one row at least.
+
+    Between batches, memory that Arrow holds but no longer uses goes back to the system.
+    """
     for batch in batches:
         start = 0
         lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0).to_pylist()
@@ -87,6 +92,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 4
             held += n
         if start < batch.num_rows:
             yield batch.slice(start)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def texts_as_bytes(batch: pa.RecordBatch, name: str = "text") -> list[bytes]:
