@@ -87,6 +87,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0
         for batch in batches:
             for r in batch.to_pylist():
                 dims = r["dims"]
+                if dims != r["q_dims"]:  # as a join condition this would send all blocks of one length to one task
+                    continue
                 q = np.frombuffer(r["q_exact"], "<i4").reshape(-1, dims)
                 cells, exact = (np.frombuffer(r[c], "<i4").reshape(-1, dims) for c in ("cells", "exact"))
                 found = list(best_of_block(q, np.frombuffer(r["q_ids"], "<i8"), cells, exact.astype(np.float64),
@@ -98,7 +100,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0
                         pa.array(np.concatenate([f[2] for f in found]).astype(np.int64))],
                         ["query_id", "vec_id", "score"])
 
-    pairs = in_small_batches(queries).crossJoin(stored).where("q_dims = dims")
+    pairs = in_small_batches(queries).crossJoin(stored)
     found = pairs.mapInArrow(run, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
