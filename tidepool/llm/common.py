@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Callable, Iterator
@@ -76,10 +77,18 @@ def worker_state(key: str, make: Callable[[], object]) -> object:
     return home.value
 
 
+def return_memory() -> None:
+    """Hand memory that this worker freed back to the system; workers outlive their tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``size`` bytes of text, one row at least.
 
-    Between batches, memory that Arrow holds but no longer uses goes back to the system.
+    Between batches, memory that is no longer used goes back to the system.
     """
     for batch in batches:
         start = 0
@@ -93,7 +102,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 4
         if start < batch.num_rows:
             yield batch.slice(start)
         del batch
-        pa.default_memory_pool().release_unused()
+        return_memory()
 
 
 def texts_as_bytes(batch: pa.RecordBatch, name: str = "text") -> list[bytes]:
