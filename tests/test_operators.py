@@ -237,3 +237,42 @@ def test_activity_reads_no_post_text(spark, data_dir):
     plan = daily_audience_activity(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     schema = plan[plan.index("ReadSchema"):]
     assert "content" not in schema and "media" not in schema
+
+
+def test_date_ranges_follow_the_reference_date():
+    from tidepool.operators.usage import days_until, month_range
+    assert month_range("2025-11-30") == ("2025-06-01", "2025-11-30")
+    assert month_range("2026-02-10") == ("2025-09-01", "2026-02-28")
+    assert days_until("2025-12-31") == ("2025-10-02", "2025-12-31")
+
+
+def test_dossier_shows_one_contract_of_a_company(spark):
+    rows = [("c", "b", 0, 90), ("c", "a", 0, 5), ("c", None, 1, 70), ("d", None, 1, 3)]
+    got = CH.one_contract(spark.createDataFrame(rows, "corporate_no string, status string, churned int, seats int"))
+    assert sorted(map(tuple, got.collect())) == [("c", "a", 0, 5), ("d", None, 1, 3)]
+
+
+def test_few_rows_give_the_single_rule(spark):
+    schema = "churned int, " + ", ".join(f"{f} double" for f in CH.DRIVER_FEATURES)
+    rows = [(c, *[float(i)] * len(CH.DRIVER_FEATURES)) for i, c in enumerate([1, 0, 0])]
+    rule = CH.churn_rules(spark.createDataFrame(rows, schema)).collect()
+    assert [(r.rule, r.prediction, r.rows, r.churned) for r in rule] == [("all rows", 0, 3, 1)]
+    assert CH.churn_rules(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_delimited_files_read_back(spark, tmp_path):
+    from tidepool.sources.storage import read_delimited, write_delimited
+    texts = ['say "hi"', ' edge \t"tab" ', 'two\nlines, "quoted"', "back\\slash", "日本語"]
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "id string, text string")
+    write_delimited(df, str(tmp_path / "out"), sep="\t")
+    back = read_delimited(spark, str(tmp_path / "out"), sep="\t", multi_line=True)
+    assert [r.text for r in back.orderBy("id").collect()] == texts
+
+
+def test_audience_overlap_counts(spark):
+    from tidepool.operators.segments import audience_overlap
+    rows = [("a", "u1"), ("a", "u1"), ("a", "u2"), ("b", "u1"), ("b", "u3"), ("c", "u4"), ("c", None)]
+    got = {(r.source_a, r.source_b): (r.users_a, r.users_b, r.both, r.only_a, r.jaccard)
+           for r in audience_overlap(spark.createDataFrame(rows, "source string, user_id string")).collect()}
+    assert got == {("a", "b"): (2, 2, 1, 1, pytest.approx(1 / 3)), ("a", "c"): (2, 1, 0, 2, 0.0),
+                   ("b", "c"): (2, 1, 0, 2, 0.0)}

@@ -19,6 +19,7 @@ CASES = [
     (audience.user_lifetime, audience.USER_LIFETIME_SQL),
     (accounts.most_saved_companies, accounts.MOST_SAVED_COMPANIES_SQL),
     (accounts.monthly_saved_trend, accounts.MONTHLY_SAVED_TREND_SQL),
+    (accounts.download_activity_profile, accounts.DOWNLOAD_ACTIVITY_PROFILE_SQL),
     (accounts.account_child_counts, accounts.ACCOUNT_CHILD_COUNTS_SQL),
     (intent.score_composition, intent.SCORE_COMPOSITION_SQL),
     (intent.level_transitions, intent.LEVEL_TRANSITIONS_SQL),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.time import month_of
+from tidepool.functions.time import day_of, hour_of, month_of
 
 STAFF_BANDS = [(10, "1-10"), (50, "11-50"), (200, "51-200"), (1000, "201-1000")]
 STAFF_TOP = "1001+"
@@ -72,7 +72,7 @@ def account_drilldown(companies: DataFrame, memberships: DataFrame, saved: DataF
                       account: str, k: int = 5) -> DataFrame:
     """Companies on the lists of one account's members, with leading industries and regions."""
     mem = memberships.where(F.col("account_id") == F.lit(account)).select("membership_id")
-    rows = (saved.where(F.col("container_kind") == "list").join(F.broadcast(mem), "membership_id")
+    rows = (saved.where(F.col("container_kind") == "list").join(mem, "membership_id")
             .where(F.col("item_id").isNotNull())
             .groupBy(F.col("item_id").alias("company_id")).agg(F.count(F.lit(1)).cast("bigint").alias("count")))
     items = rows.join(companies.select("company_id", "name", "industry_id", "region_code"), "company_id")
@@ -86,6 +86,24 @@ def account_drilldown(companies: DataFrame, memberships: DataFrame, saved: DataF
     return out
 
 
+def download_activity(saved: DataFrame) -> DataFrame:
+    """Downloads per UTC date and per hour of day; a download counts once, at its earliest row.
+
+    Dates without downloads are absent, hours without are 0.  Rows without a
+    container or a time are left out.
+    """
+    first = saved.where((F.col("container_kind") == "download") & F.col("container_id").isNotNull()) \
+                 .groupBy("container_id").agg(F.min("created_at").alias("_t")).where(F.col("_t").isNotNull())
+    slots = first.groupBy(day_of("_t").alias("day"), hour_of("_t").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    days = slots.groupBy("day").agg(F.sum("n").alias("downloads")).select(
+        F.lit("day").alias("unit"), "day", F.lit(None).cast("int").alias("hour"), "downloads")
+    hours = saved.sparkSession.range(24).select(F.col("id").cast("int").alias("hour")).join(
+        slots.groupBy("hour").agg(F.sum("n").alias("downloads")), "hour", "left").select(
+        F.lit("hour").alias("unit"), F.lit(None).cast("date").alias("day"), "hour",
+        F.coalesce("downloads", F.lit(0)).alias("downloads"))
+    return days.unionByName(hours)
+
+
 def accounts_of(companies: DataFrame) -> DataFrame:
     return companies.where(F.col("account_id").isNotNull()).select("account_id").distinct()
 

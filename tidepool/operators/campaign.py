@@ -42,7 +42,11 @@ def window_posts(audience: DataFrame, arms: DataFrame, start: str, end: str) ->
 def pre_post_panel(audience: DataFrame, arms: DataFrame, start: str = "2025-10-01T00:00:00Z",
                    end: str = "2025-11-30T23:59:59Z") -> DataFrame:
     """Per user: posts before and after the baseline, daily rates, change, ratio, modal source."""
-    wp = window_posts(audience, arms, start, end)
+    return window_panel(window_posts(audience, arms, start, end), start, end)
+
+
+def window_panel(wp: DataFrame, start: str, end: str) -> DataFrame:
+    """The panel of ``pre_post_panel`` from posts already placed before or after their user's baseline."""
     per_source = wp.groupBy("user_id", "source").agg(F.count(F.lit(1)).alias("_c"))
     modal = per_source.groupBy("user_id").agg(
         F.min_by("source", F.struct(-F.col("_c"), F.col("source"))).alias("modal_source"))
@@ -219,8 +223,8 @@ def label_rate_shift(labelled: DataFrame) -> DataFrame:
     return g.withColumn("gap_pts", treat - ctrl)
 
 
-def impact_scorecard(panel: DataFrame, engagement: DataFrame, user_likes: DataFrame, shift: DataFrame,
-                     rate_test: DataFrame, likes_test: DataFrame, chi: DataFrame) -> DataFrame:
+def impact_scorecard(panel: DataFrame, engagement: DataFrame, shift: DataFrame, rate_test: DataFrame,
+                     likes_test: DataFrame, chi: DataFrame) -> DataFrame:
     """One row per metric: before, after and change per arm, the gap and a p-value."""
     p = panel.where("both_sides")
     base = p.groupBy("arm").agg(F.avg("before").alias("count_b"), F.avg("after").alias("count_a"),

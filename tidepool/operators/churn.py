@@ -158,7 +158,8 @@ def _tree_rules(debug: str, features: list[str]) -> list[tuple[list[tuple[str, s
 def churn_rules(mart: DataFrame, features: list[str] = DRIVER_FEATURES, label: str = "churned",
                 depth: int = 4, min_leaf: int = 5) -> DataFrame:
     """Threshold rules of a Gini tree (depth 4, 5 rows per leaf), one row per leaf,
-    each evaluated over the mart for its rows and churn rate."""
+    each evaluated over the mart for its rows and churn rate.  Too few rows to
+    split give the single rule "all rows"; no rows give none."""
     from pyspark.ml.classification import DecisionTreeClassifier
     from pyspark.ml.feature import VectorAssembler
 
@@ -168,7 +169,7 @@ def churn_rules(mart: DataFrame, features: list[str] = DRIVER_FEATURES, label: s
     for f in features:
         data = data.where(F.col(f).isNotNull())
     data = data.select(F.col(label).cast("double").alias("label"), *[F.col(f).cast("double") for f in features])
-    if data.limit(min_leaf * 2).count() < min_leaf * 2:
+    if data.isEmpty():
         return spark.createDataFrame([], schema)
     vec = VectorAssembler(inputCols=features, outputCol="features").transform(data)
     model = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=min_leaf, impurity="gini", seed=1).fit(vec)
@@ -178,7 +179,7 @@ def churn_rules(mart: DataFrame, features: list[str] = DRIVER_FEATURES, label: s
         cond = F.lit(True)
         for f, op, v in conds:
             cond = cond & ((F.col(f) <= v) if op == "<=" else (F.col(f) > v))
-        text = " AND ".join(f"{f} {op} {v:g}" for f, op, v in conds) or "all rows"
+        text = " AND ".join(f"{f} {op} {v}" for f, op, v in conds) or "all rows"
         meta.append((i + 1, text, int(pred)))
         aggs += [F.count_if(cond).alias(f"r{i}"), F.count_if(cond & (F.col("label") == 1)).alias(f"c{i}")]
     if not leaves:
@@ -210,6 +211,12 @@ def keyword_risk_scorer(document: str) -> int:
     return max(0, min(100, score))
 
 
+def one_contract(status: DataFrame) -> DataFrame:
+    """Status, churn flag and seats of one contract per company: the smallest status, then flag and seats."""
+    first = F.min(F.struct(F.col("status").isNull().alias("_none"), "status", "churned", "seats"))
+    return status.groupBy("corporate_no").agg(first.alias("c")).select("corporate_no", "c.status", "c.churned", "c.seats")
+
+
 def risk_dossier(attrs: DataFrame, trends: DataFrame, scorer=keyword_risk_scorer) -> DataFrame:
     """One JSON document per account (attributes plus its monthly trends), rated
     by ``scorer``: high 70-100, medium 40-69, low 0-39."""

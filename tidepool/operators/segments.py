@@ -115,9 +115,9 @@ def audience_overlap(clean: DataFrame, by: str = "source") -> DataFrame:
     """For every pair of groups: user-set sizes, intersection, only-A and Jaccard."""
     members = clean.where(F.col("user_id").isNotNull()).select(by, "user_id").distinct()
     sizes = members.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
-    a = members.select(F.col(by).alias("source_a"), "user_id")
-    b = members.select(F.col(by).alias("source_b"), "user_id")
-    both = (a.join(b, "user_id").where(F.col("source_a") < F.col("source_b"))
+    groups = members.groupBy("user_id").agg(F.collect_list(by).alias("_all")).where(F.size("_all") > 1)
+    both = (groups.select("_all", F.explode("_all").alias("source_a"))
+            .select("source_a", F.explode(F.filter("_all", lambda b: b > F.col("source_a"))).alias("source_b"))
             .groupBy("source_a", "source_b").agg(F.count(F.lit(1)).alias("both")))
     sa = sizes.select(F.col(by).alias("source_a"), F.col("n").alias("users_a"))
     sb = sizes.select(F.col(by).alias("source_b"), F.col("n").alias("users_b"))

@@ -8,6 +8,8 @@ repeated keys.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,6 +65,19 @@ def flat_events(events: DataFrame, start: str = "2025-06-01", end: str = "2025-1
                      & (F.col("event_date") <= F.to_date(F.lit(end))))
 
 
+def month_range(as_of: str, months: int = 6) -> tuple[str, str]:
+    """First and last date of the ``months`` calendar months that end with the month of ``as_of``."""
+    day = dt.date.fromisoformat(as_of)
+    last = day.year * 12 + day.month - 1
+    first_of = lambda m: dt.date(m // 12, m % 12 + 1, 1)
+    return first_of(last - months + 1).isoformat(), (first_of(last + 1) - dt.timedelta(days=1)).isoformat()
+
+
+def days_until(as_of: str, days: int = 90) -> tuple[str, str]:
+    """The date ``days`` days before ``as_of``, and ``as_of``."""
+    return (dt.date.fromisoformat(as_of) - dt.timedelta(days=days)).isoformat(), as_of
+
+
 def page_path(col: str = "page_location") -> F.Column:
     return F.regexp_extract(F.col(col), PATH_PATTERN, 1)
 
@@ -185,7 +200,7 @@ def monthly_feature_reach(flat: DataFrame, acc_status: DataFrame, groups=PAGE_GR
     pv = (page_views(flat).select(F.date_format("event_date", "yyyy-MM").alias("month"), "visitor_id",
                                   F.col("org_id").alias("account_id"),
                                   *[feature_hit(n, "page_location", groups).alias(n) for n in names])
-          .join(F.broadcast(acc_status), "account_id", "left")
+          .join(acc_status, "account_id", "left")
           .withColumn("status", F.coalesce("status", F.lit("unknown"))))
     per = pv.groupBy("month", "status", "visitor_id", "account_id").agg(*[F.max(n).alias(n) for n in names])
     per = per.unionByName(per.withColumn("status", F.lit("all")))
@@ -277,12 +292,11 @@ def flag_top_percentile(df: DataFrame, col: str = "total", p: float = 0.8) -> Da
 def org_id_match_rate(flat: DataFrame, companies: DataFrame) -> DataFrame:
     accounts = companies.where(F.col("account_id").isNotNull()).select(F.col("account_id").alias("org_id")).distinct() \
         .withColumn("_m", F.lit(True))
-    j = flat.select("org_id").join(accounts, "org_id", "left")
-    s = j.agg(F.count(F.lit(1)).cast("bigint").alias("events"),
-              F.count("org_id").cast("bigint").alias("with_org"),
-              F.count_if(F.col("_m")).cast("bigint").alias("matched"),
-              F.count_distinct(F.when(F.col("org_id").isNotNull() & F.col("_m").isNull(), F.col("org_id")))
-              .cast("bigint").alias("unmatched_orgs"))
+    j = flat.groupBy("org_id").agg(F.count(F.lit(1)).alias("_n")).join(accounts, "org_id", "left")
+    events = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint")
+    s = j.agg(events(F.lit(True)).alias("events"), events(F.col("org_id").isNotNull()).alias("with_org"),
+              events(F.col("_m")).alias("matched"),
+              F.count_if(F.col("org_id").isNotNull() & F.col("_m").isNull()).cast("bigint").alias("unmatched_orgs"))
     return s.select("events", "with_org", "matched",
                     F.when(F.col("events") > 0, 100.0 * F.col("matched") / F.col("events")).alias("match_pct"),
                     "unmatched_orgs")

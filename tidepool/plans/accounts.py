@@ -51,6 +51,11 @@ def company_profile_bands(spark: SparkSession, root: str) -> DataFrame:
     return A.company_profile_bands(read_table(spark, root, "companies"))
 
 
+def download_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Downloads per day, to see trends, and per hour of day, to see peak times."""
+    return A.download_activity(read_table(spark, root, "saved_items"))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 MOST_SAVED_COMPANIES_SQL = """
 WITH per AS (
@@ -85,3 +90,12 @@ SELECT a.account_id,
         WHERE mem.account_id = a.account_id) AS notes
 FROM acc a
 """
+
+DOWNLOAD_ACTIVITY_PROFILE_SQL = """
+WITH d AS (SELECT container_id, timezone('UTC', min(created_at)) AS t FROM saved_items
+           WHERE container_kind = 'download' AND container_id IS NOT NULL GROUP BY 1)
+SELECT 'day' AS unit, CAST(t AS DATE) AS day, CAST(NULL AS INT) AS hour, count(*) AS downloads
+FROM d WHERE t IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'hour', NULL, CAST(h AS INT), count(d.container_id) FROM range(24) r(h) LEFT JOIN d ON hour(d.t) = h GROUP BY 3
+"""

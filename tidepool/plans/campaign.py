@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from tidepool.operators import campaign as C
 from tidepool.operators import labels as L
 from tidepool.plans.common import audience
+from tidepool.sources.storage import store
 from tidepool.sources.tables import read_table
 
 START, END = "2025-10-01T00:00:00Z", "2025-11-30T23:59:59Z"
+# What the measures read of a post in the window.
+WINDOW_COLUMNS = ["post_id", "user_id", "source", "created_at", *C.ENGAGEMENT_MEASURES, "arm", "baseline", "side"]
 TAG, CONTROL_BASELINE = "#ひかりチャレンジ", "2025-10-31T00:00:00Z"
 
 
@@ -23,7 +26,13 @@ class _Inputs:
         self.arms = C.assign_arms(self.audience, tag, control_baseline)
         self.start, self.end = start, end
         self.window = C.window_posts(self.audience, self.arms, start, end)
-        self.panel = C.pre_post_panel(self.audience, self.arms, start, end)
+        self.panel = C.window_panel(self.window, start, end)
+
+    def stored(self) -> _Inputs:
+        """Write the window posts and the panel once, for jobs that take several measures of them."""
+        self.window = store(self.window.select(*WINDOW_COLUMNS), "campaign_window")
+        self.panel = store(C.window_panel(self.window, self.start, self.end), "campaign_panel")
+        return self
 
     def polarity(self):
         return L.post_polarity(L.explode_labels(read_table(self.spark, self.root, "label_responses")))
@@ -42,7 +51,7 @@ def pre_post_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def arm_summary(spark: SparkSession, root: str) -> DataFrame:
-    return C.arm_summary(_Inputs(spark, root).panel)
+    return C.arm_summary(store(_Inputs(spark, root).panel, "campaign_panel"))
 
 
 def stratified_effect(spark: SparkSession, root: str) -> DataFrame:
@@ -50,11 +59,11 @@ def stratified_effect(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loyalty_tier_effect(spark: SparkSession, root: str) -> DataFrame:
-    return C.loyalty_tier_effect(_Inputs(spark, root).panel)
+    return C.loyalty_tier_effect(store(_Inputs(spark, root).panel, "campaign_panel"))
 
 
 def pre_post_engagement(spark: SparkSession, root: str) -> DataFrame:
-    x = _Inputs(spark, root)
+    x = _Inputs(spark, root).stored()
     return C.pre_post_engagement(x.window, x.panel)
 
 
@@ -86,10 +95,10 @@ def _likes_change(x: _Inputs) -> DataFrame:
 
 
 def impact_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    x = _Inputs(spark, root)
-    labelled = x.labelled()
+    x = _Inputs(spark, root).stored()
+    labelled = store(x.labelled(), "labelled_window")
     return C.impact_scorecard(
-        x.panel, C.pre_post_engagement(x.window, x.panel), None, C.label_rate_shift(labelled),
+        x.panel, C.pre_post_engagement(x.window, x.panel), C.label_rate_shift(labelled),
         C.welch_test(x.panel.where("both_sides"), ["rate_change", "ratio"]), _likes_change(x),
         C.chi_square_2x2(labelled.where(F.col("side") == "after")))
 

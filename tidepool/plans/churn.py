@@ -10,7 +10,7 @@ from tidepool.operators import churn as CH
 from tidepool.operators import intent as I
 from tidepool.operators import usage as U
 from tidepool.operators.contracts import split_status_sheet
-from tidepool.sources.storage import new_work_dir, write_parquet
+from tidepool.sources.storage import new_work_dir, store, write_parquet
 from tidepool.sources.tables import read_table, require_columns
 
 MART_INPUTS = {
@@ -49,33 +49,35 @@ def active_contract_accounts(spark: SparkSession, root: str, minimum: int = 10)
 
 
 def churn_observation_alignment(spark: SparkSession, root: str) -> DataFrame:
-    return CH.align_observation(wide_mart(spark, root))
+    return CH.align_observation(store(wide_mart(spark, root), "account_mart"))
 
 
 def churn_cohort_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return CH.compare_cohorts(wide_mart(spark, root))
+    return CH.compare_cohorts(store(wide_mart(spark, root), "account_mart"))
 
 
 def churn_drivers(spark: SparkSession, root: str) -> DataFrame:
-    return CH.churn_drivers(wide_mart(spark, root))
+    return CH.churn_drivers(store(wide_mart(spark, root), "account_mart"))
 
 
 def churn_rules(spark: SparkSession, root: str) -> DataFrame:
-    return CH.churn_rules(wide_mart(spark, root))
+    return CH.churn_rules(store(wide_mart(spark, root), "account_mart"))
 
 
 def account_risk_dossier(spark: SparkSession, root: str, as_of: str = "2025-11-30", scorer=None) -> DataFrame:
-    """One scored JSON document per account with attributes and six months of trends."""
+    """One scored JSON document per account with attributes and six months of trends.
+
+    A company with several contracts shows the one with the smallest status.
+    """
     companies = read_table(spark, root, "companies")
     status = split_status_sheet(read_table(spark, root, "contract_status"))[0]
-    flat = U.flat_events(read_table(spark, root, "web_events"))
+    flat = U.flat_events(read_table(spark, root, "web_events"), *U.month_range(as_of))
     trends = U.account_monthly_trends(AC.accounts_of(companies), flat, read_table(spark, root, "memberships"),
                                       read_table(spark, root, "saved_items"), read_table(spark, root, "account_notes"),
                                       as_of)
     first = companies.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         F.min_by(F.struct("company_id", "name", "corporate_no", "industry_id", "region_code", "employees"),
                  "company_id").alias("c"))
-    st = status.groupBy("corporate_no").agg(F.min("status").alias("status"), F.max("churned").alias("churned"),
-                                            F.max("seats").alias("seats"))
+    st = CH.one_contract(status)
     attrs = first.select("account_id", "c.*").join(st, "corporate_no", "left")
     return CH.risk_dossier(attrs, trends, scorer or CH.keyword_risk_scorer)

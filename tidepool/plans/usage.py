@@ -63,7 +63,7 @@ def monthly_feature_reach(spark: SparkSession, root: str) -> DataFrame:
 def funnel_flags(spark: SparkSession, root: str, as_of: str = "2025-11-30") -> DataFrame:
     flags = AC.activity_flags(*[read_table(spark, root, t) for t in
                                 ("companies", "memberships", "saved_items", "account_notes")])
-    return U.funnel_flags(flat_events(spark, root), flags, as_of)
+    return U.funnel_flags(flat_events(spark, root, *U.days_until(as_of)), flags, as_of)
 
 
 def value_funnel(spark: SparkSession, root: str, as_of: str = "2025-11-30") -> DataFrame:
@@ -106,7 +106,7 @@ def org_id_match_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def account_monthly_trends(spark: SparkSession, root: str, as_of: str = "2025-11-30") -> DataFrame:
     companies = read_table(spark, root, "companies")
-    return U.account_monthly_trends(AC.accounts_of(companies), flat_events(spark, root),
+    return U.account_monthly_trends(AC.accounts_of(companies), flat_events(spark, root, *U.month_range(as_of)),
                                     read_table(spark, root, "memberships"), read_table(spark, root, "saved_items"),
                                     read_table(spark, root, "account_notes"), as_of)
 

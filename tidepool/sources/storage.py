@@ -55,15 +55,27 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back, so that several later steps share one computation."""
+    path = new_work_dir(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",",
                     rename: dict[str, str] | None = None,
                     columns: list[str] | None = None) -> None:
-    """Write chosen, renamed columns as CSV/TSV with a header, UTF-8, unescaped."""
+    """Write chosen, renamed columns as CSV/TSV with a header, in UTF-8.
+
+    White space is kept and quotes inside values are doubled, so that
+    ``read_delimited`` gives back the same texts.
+    """
     out = df.select(*(columns or df.columns))
     if rename:
         out = out.withColumnsRenamed(rename)
     (out.write.mode("overwrite").option("header", True).option("sep", sep)
-        .option("encoding", "UTF-8").option("escapeQuotes", False)
+        .option("encoding", "UTF-8").option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))
 
 
@@ -73,9 +85,12 @@ def write_json(df: DataFrame, path: str) -> None:
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",",
-                   rename: dict[str, str] | None = None, schema=None) -> DataFrame:
-    """Read CSV/TSV with a header; keys stay text unless a schema says otherwise."""
-    reader = spark.read.option("header", True).option("sep", sep)
+                   rename: dict[str, str] | None = None, schema=None, multi_line: bool = False) -> DataFrame:
+    """Read CSV/TSV with a header; keys stay text unless a schema says otherwise.
+
+    ``multi_line`` allows line breaks inside quoted values; each file is then read by one task.
+    """
+    reader = spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", multi_line)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", False)
     df = reader.csv(path)
     df = df.toDF(*[c.strip() for c in df.columns])
