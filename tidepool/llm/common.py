@@ -73,7 +73,9 @@ def worker_state(key: str, make: Callable[[], object]) -> object:
     home = sys.modules.setdefault("_tidepool_worker_state", types.ModuleType("_tidepool_worker_state"))
     if getattr(home, "key", None) != key:
         home.value = None
+        return_memory()
         home.key, home.value = key, make()
+        return_memory()
     return home.value
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.shipping import ship_by_value
-from tidepool.llm.common import in_small_batches, settle, slices, texts_as_bytes
+from tidepool.llm.common import in_small_batches, return_memory, settle, slices, texts_as_bytes
 from tidepool.llm.graph import components
 from tidepool.llm.words import mixed, word_hashes
 from tidepool.sources.tables import read_table
@@ -166,7 +166,10 @@ def shared_signatures(key: tuple, table: pa.Table) -> pa.Table:
     signs, owners = signs[new], owners[new]
     same = signs[1:] == signs[:-1]
     several = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-    return pa.table({"sign": signs[several], "set_id": owners[several]})
+    shared = pa.table({"sign": signs[several], "set_id": owners[several]})
+    del signs, owners, order, new, same, several
+    return_memory()
+    return shared
 
 
 def _verified(pairs: DataFrame, first: DataFrame, docs: DataFrame, width: int, threshold: int) -> DataFrame:
@@ -205,6 +208,8 @@ def _verified(pairs: DataFrame, first: DataFrame, docs: DataFrame, width: int, t
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= threshold * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            del batch
+            return_memory()
 
     x, y = (sets.select(F.col("set_id").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "x"), ("b", "y")))
     return settle(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"),

@@ -33,28 +33,34 @@ ship_by_value(__name__)
 
 # Pieces that one numbering covers on average.
 GROUP_ROWS = 5000
-# Distinct words a worker remembers, and the longest word it does.
-WORDS_KEPT, WORD_BYTES = 250_000, 64
+# Distinct words in each of the two generations a worker remembers, and the longest word it does.
+WORDS_KEPT, WORD_BYTES = 300_000, 64
 
 
 class WordIds(dict):
     """Token ids of white-space separated words as little-endian 32-bit integers, filled on demand.
 
     The tokenizer drops white space and never joins characters across it, so
-    the ids of a text are those of its words in order.
+    the ids of a text are those of its words in order.  A full generation of
+    words is kept until the next one is full, so frequent words stay known.
     """
 
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1] in b".,!|" and word[-2:-1].isalnum():
+        ids = self.older.pop(word, None)
+        if ids is not None:
+            pass
+        elif word[-1] in b".,!|" and word[-2:-1].isalnum():
             ids = self[word[:-1]] + self[word[-1:]]
         else:
             ids = np.asarray(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= WORD_BYTES:
             if len(self) >= WORDS_KEPT:
+                self.older = self.copy()
                 self.clear()
             self[word] = ids
         return ids
