@@ -240,3 +240,27 @@ def test_mix_meets_targets_and_repeats_at_most_three_times(spark):
     taken = {d.source: d.n for d in drawn.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n"))
              .collect()}
     assert all(abs(taken[s] - target[s]) <= 0.02 * target[s] + 30 for s in sizes), (taken, target)
+
+
+def test_mix_draws_large_documents_as_often_as_others(spark):
+    # Sources s0 to s6 are drawn in part only; every tenth document holds 8 % of its source's target.
+    rows = [(i, "w " * (100 if i % 10 == 0 else 5), f"s{i % 7}") for i in range(7 * 300)]
+    rows += [(10_000 + i, "w " * 10, "r") for i in range(4000)]
+    docs, weights = spark.createDataFrame(rows, TEXT + ", source string"), (50, *[1] * 7)
+    targets = {t.source: t for t in mixing.source_targets(mixing.document_sizes(docs), weights).collect()}
+    drawn = mixing.mix_sources(docs, weights).where("source <> 'r'")
+    taken = {d.source: d.n for d in drawn.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n"))
+             .collect()}
+    assert all(targets[s].target - 100 <= n <= 1.01 * targets[s].target for s, n in taken.items()), (taken, targets)
+    share = targets["s0"].target / targets["s0"].source_size
+    assert len(taken) == 7 and drawn.where("doc_id % 10 = 0").count() > 0.7 * share * 210
+
+
+def test_mix_passes_over_one_document_that_would_hold_up_its_source(spark):
+    rows = [(i, "w " * 10, "a") for i in range(400)] + [(1000 + i, "w " * 10, "b") for i in range(50)]
+    rows += [(2000, "w " * 3000, "b")]
+    docs = spark.createDataFrame(rows, TEXT + ", source string")
+    for seed in range(3):
+        drawn = mixing.mix_sources(docs, weights=(20, 1), seed=seed).where("source = 'b'")
+        assert drawn.where("doc_id = 2000").count() == 0
+        assert 330 <= 10 * drawn.count() <= 370  # the target is 7500 / 21

@@ -4,7 +4,8 @@ Each source's documents stand in a fixed random order and may be drawn several
 times over.  A draw's virtual finish time is the words its source has given so
 far divided by the source's target.  Draws are taken in order of finish time
 over all sources until the total budget is reached, so every source stands near
-its target at every moment.
+its target at every moment.  The one document with which a source would exceed
+its target is passed over in that turn, and the source goes on with the next.
 
 Everything is DataFrame work.  A source's running total is summed per key range
 first and then inside each range, so a source that holds most rows is spread
@@ -55,25 +56,16 @@ def draw_key(seed: int = 0) -> Column:
     return F.xxhash64(F.col("doc_id"), F.lit(seed))
 
 
-def _place(key: Column, size: Column, target: Column) -> Column:
-    """Place in the source's order: random, but documents above 2 % of the target come last.
-
-    One of them could otherwise hold up a small source when its turn comes as
-    the budget ends.  In a large source no document is that large.
-    """
-    return F.when(size * 50 > target, key.bitwiseAND(F.lit(2 ** 63 - 1))).otherwise(key.bitwiseOR(F.lit(-2 ** 63)))
-
-
 def draw_plan(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats: int = 3) -> DataFrame:
-    """How often each source's documents are drawn: (source, source_size, target, copies, more, until).
+    """How often each source's documents are drawn: one row per source.
 
-    A document is drawn ``copies`` times, and once more if its place in the
-    source's order is at most ``until``.  ``sizes`` has source, size and
-    ``_key``; rows with equal keys are treated alike.
+    A document is drawn ``copies`` times, and ``more`` times beyond that if its
+    key is at most ``until``; the one with the key ``passed`` is drawn
+    ``passed_copies`` times.  The sources' source_size and target are there too.
+    ``sizes`` has source, size and ``_key``; rows with equal keys are treated alike.
     """
     targets = settle(source_targets(sizes, weights, repeats), "mix_targets")
-    rows = null_safe(sizes.where("size > 0"), targets, ["source"]).withColumn(
-        "_key", _place(F.col("_key"), F.col("size"), F.col("target")))
+    rows = null_safe(sizes.where("size > 0"), targets, ["source"])
     groups = F.ceil(F.col("docs") / GROUP_ROWS)
     rows = rows.withColumn("_group", F.floor((F.col("_key").cast("double") / 2.0 ** 64 + 0.5) * groups))
     before = Window.partitionBy("source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
@@ -84,13 +76,30 @@ def draw_plan(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats:
         "source", "_key", "size", "source_size", "target", (F.col("_start") + F.col("_inside")).alias("_given")),
         "mix_queue")
 
+    # The draw with which each source would exceed its target.  It could be a large document that holds the source up.
+    room = F.col("target") * (1 + 1e-9)  # targets are rounded
+    full_turns = F.floor(room / F.col("source_size"))
+    beyond = F.col("_given") > room - full_turns * F.col("source_size")
+    passed = settle(queue.groupBy("source").agg(
+        F.max(full_turns).alias("_pass_turn"), F.min(F.when(beyond, F.col("_key"))).alias("_pass_key"),
+        (F.min(F.when(beyond, F.col("_given"))) - F.coalesce(F.max(F.when(~beyond, F.col("_given"))), F.lit(0)))
+        .alias("_pass_size")), "mix_passed")
+    queue = null_safe(queue, passed, ["source"])
+
+    def finish(turn: Column) -> Column:
+        """Finish time of a document's draw in a turn; NULL for the draw that is passed over."""
+        same = turn == F.col("_pass_turn")
+        later = (turn > F.col("_pass_turn")) | (same & (F.col("_key") > F.col("_pass_key")))
+        given = turn * F.col("source_size") + F.col("_given") - F.when(later, F.col("_pass_size")).otherwise(0)
+        return F.when(~(same & (F.col("_key") == F.col("_pass_key"))), given / F.col("target"))
+
     # Finish times of every possible draw, and the time at which the budget ends.
     count, budget = queue.agg(F.count(F.lit(1)), F.sum("size")).first()
     turn = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1)))
-    finish = (F.col("_turn") * F.col("source_size") + F.col("_given")) / F.col("target")
     slots = max(1, repeats * count // GROUP_ROWS)
-    draws = queue.select("*", turn.alias("_turn")).select(
-        "size", finish.alias("_finish"), F.floor(F.least(finish, F.lit(float(repeats + 1))) * slots).alias("_slot"))
+    draws = queue.select("*", turn.alias("_turn")).select("*", finish(F.col("_turn")).alias("_finish")).where(
+        "_finish IS NOT NULL").select(
+        "size", "_finish", F.floor(F.least(F.col("_finish"), F.lit(float(repeats + 1))) * slots).alias("_slot"))
     totals = draws.groupBy("_slot").agg(F.sum("size").alias("_sum"))
     reached = F.sum("_sum").over(Window.orderBy("_slot"))
     last = (totals.withColumn("_reached", reached).where(F.col("_reached") > F.lit(budget or 0))
@@ -104,14 +113,16 @@ def draw_plan(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats:
         if end is None:
             end = draws.where(F.col("_slot") < last["_slot"]).agg(F.max("_finish")).first()[0]
         end = float("-inf") if end is None else end
-    taken = sum((F.when((F.lit(t) * F.col("source_size") + F.col("_given")) / F.col("target") <= F.lit(end), 1)
-                 .otherwise(0) for t in range(repeats)), F.lit(0))
-    most = queue.withColumn("_taken", taken).groupBy("source", "_taken").agg(F.max("_key").alias("_until"))
-    cut = most.groupBy("source").agg(F.min("_taken").alias("copies"), F.max("_taken").alias("_most"),
-                                     F.max_by("_until", "_taken").alias("until"))
+    taken = sum((F.when(finish(F.lit(t)) <= F.lit(end), 1).otherwise(0) for t in range(repeats)), F.lit(0))
+    is_passed = F.col("_key") == F.col("_pass_key")
+    most = queue.groupBy("source", is_passed.alias("_passed"), taken.alias("_taken")).agg(F.max("_key").alias("_last"))
+    others, own = F.when(~F.col("_passed"), F.col("_taken")), F.when(F.col("_passed"), F.col("_taken"))
+    cut = most.groupBy("source").agg(
+        F.min(others).alias("_least"), F.max(others).alias("_most"), F.max_by("_last", others).alias("until"),
+        F.max(own).alias("passed_copies"), F.max(F.when(F.col("_passed"), F.col("_last"))).alias("passed"))
     return null_safe(targets, cut, ["source"], "left").select(
-        "source", "source_size", "target", F.coalesce("copies", F.lit(0)).alias("copies"),
-        F.coalesce(F.col("_most") - F.col("copies"), F.lit(0)).alias("more"), "until")
+        "source", "source_size", "target", F.coalesce("_least", "passed_copies", F.lit(0)).alias("copies"),
+        F.coalesce(F.col("_most") - F.col("_least"), F.lit(0)).alias("more"), "until", "passed", "passed_copies")
 
 
 def document_sizes(docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -119,10 +130,10 @@ def document_sizes(docs: DataFrame, seed: int = 0) -> DataFrame:
     return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw_key(seed).alias("_key"))
 
 
-def _times(size: Column, key: Column) -> Column:
+def _times(key: Column) -> Column:
     """How often a document is drawn, given its source's row of the plan."""
-    more = F.when(_place(key, size, F.col("target")) <= F.col("until"), F.col("more")).otherwise(0)
-    return (F.col("copies") + more).cast("int")
+    more = F.when(key <= F.col("until"), F.col("more")).otherwise(0)
+    return F.when(key == F.col("passed"), F.col("passed_copies")).otherwise(F.col("copies") + more).cast("int")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats: int = 3, seed: int = 0) -> DataFrame:
@@ -134,9 +145,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats
     random order; a source without any words is left out.
     """
     plan = draw_plan(settle(document_sizes(docs, seed), "mix_sizes"), weights, repeats)
-    times = null_safe(docs.select(F.struct("*").alias("_doc"), "source", word_count(F.col("text")).alias("_size"),
-                                  draw_key(seed).alias("_key")), plan, ["source"]).select(
-        "_doc", _times(F.col("_size"), F.col("_key")).alias("_times")).where("_times > 0")
+    times = null_safe(docs.select(F.struct("*").alias("_doc"), "source", draw_key(seed).alias("_key")), plan, ["source"]).select(
+        "_doc", _times(F.col("_key")).alias("_times")).where("_times > 0")
     return times.select("_doc", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_doc.*")
 
 
@@ -148,4 +158,4 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """
     sizes = settle(document_sizes(read_table(spark, root, "documents")), "mix_sizes")
     return null_safe(sizes, draw_plan(sizes), ["source"]).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * _times(F.col("size"), F.col("_key"))).alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.col("size") * _times(F.col("_key"))).alias("taken"))
