@@ -101,6 +101,21 @@ def test_similar_documents_equal_brute_force(spark):
     assert got == {i: (len(sets[i]), first[i]) for i in sets}
 
 
+def test_near_copies_without_or_with_shared_ids(spark):
+    r = random.Random(5)
+    a, b, c, d, e = (shuffled_words(r, 60, 1000) for _ in range(5))
+    near = " more"  # one more word, so one more shingle
+    rows = [(1, a), (5, a + near), (5, b), (7, b + near), (None, c), (None, c + near), (None, d), (None, d), (9, e),
+            (None, e + near), (None, ""), (3, None)]
+    docs = spark.createDataFrame(rows, TEXT)
+    got = {(g.doc_id, g.n_shingles, g.component_id) for g in jaccard.similar_documents(docs).collect()}
+    assert got == {(1, 56, 1), (5, 57, 1), (5, 56, 5), (7, 57, 5), (None, 56, None), (None, 57, None), (9, 56, 9),
+                   (None, 57, 9), (None, 0, None), (3, 0, 3)}
+    kept = [(k.doc_id, k.text) for k in jaccard.drop_near_copies(docs).collect()]
+    assert len(kept) == 7 and len({(None, c), (None, c + near)} & set(kept)) == 1
+    assert {(1, a), (5, b), (None, d), (9, e), (None, ""), (3, None)} <= set(kept)
+
+
 # --- packing and token counts ---------------------------------------------
 
 def test_pieces_are_the_tokenizers_ids_packed_without_gaps(spark):

@@ -118,16 +118,23 @@ def _sketch(shingles: np.ndarray) -> list[int]:
     return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
 
 
+def _row_key() -> Column:
+    """Tells documents apart that have no doc_id or share one."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text"))
+
+
 def _summaries(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: doc_id, its set's id (a hash of the whole set) and size n, and its sketch."""
+    """Per document: doc_id, its row key, its set's id (a hash of the whole set) and size n, and its sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = [shingle_set(t, width) for t in texts_as_bytes(batch)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(_set_ids(sets)), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))], ["doc_id", "set_id", "n", "sketch"])
+                [batch.column("doc_id"), batch.column("row"), pa.array(_set_ids(sets)),
+                 pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))], ["doc_id", "row", "set_id", "n", "sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, set_id long, n long, sketch array<long>")
+    return docs.withColumn("row", _row_key()).mapInArrow(
+        run, "doc_id long, row long, set_id long, n long, sketch array<long>")
 
 
 def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
@@ -173,10 +180,10 @@ def shared_signatures(key: tuple, table: pa.Table) -> pa.Table:
 
 
 def _verified(pairs: DataFrame, first: DataFrame, docs: DataFrame, width: int, threshold: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose similarity reaches the threshold, by their first documents' texts."""
+    """The pairs (a, b) of set ids whose similarity reaches the threshold, by the texts of documents that have them."""
     pairs = settle(pairs, "set_pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(
-        first.select("set_id", F.col("first").alias("doc_id")), "set_id")
+        first.select("set_id", "first.doc_id"), "set_id")
     wanted = settle(wanted, "wanted_sets")
     # A table of fixed size tells most other documents apart before any text is moved.
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int")
@@ -184,21 +191,19 @@ def _verified(pairs: DataFrame, first: DataFrame, docs: DataFrame, width: int, t
     marked[wanted.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy()] = True
     table = docs.sparkSession.sparkContext.broadcast(np.packbits(marked))
 
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(table.value).astype(bool)
-        for batch in batches:
-            yield batch.filter(pa.array(bits[batch.column("slot").to_numpy()])).select(["doc_id", "text"])
-
-    texts = docs.where("doc_id IS NOT NULL").withColumn("slot", slot).mapInArrow(chosen, "doc_id long, text string")
-
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("set_id"), pa.array([shingle_set(t, width).tobytes() for t in texts_as_bytes(batch)],
-                                                  pa.binary())], ["set_id", "shingles"])
-
-    sets = settle(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]).select("set_id", "text").mapInArrow(
-        contents, "set_id long, shingles binary"), "set_contents")
+        bits = np.unpackbits(table.value).astype(bool)
+        sent: set[int] = set()
+        for batch in slices(b.filter(pa.array(bits[b.column("slot").to_numpy()])) for b in batches):
+            found = [s for s in (shingle_set(t, width) for t in texts_as_bytes(batch)) if len(s)]
+            new = {i: s.tobytes() for i, s in zip(_set_ids(found).tolist(), found) if i not in sent}
+            sent.update(new)
+            yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), pa.array(list(new.values()), pa.binary())],
+                                             ["set_id", "shingles"])
+
+    # Several texts can share a doc_id, so a set is found by its own id and not by its document's.
+    sets = settle(docs.withColumn("slot", slot).mapInArrow(contents, "set_id long, shingles binary").join(
+        wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "set_contents")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,18 +230,12 @@ def _may_link(threshold: int) -> Column:
         bits * (100 + threshold) <= (F.col("p.n") + F.col("q.n")) * (100 - threshold))
 
 
-def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
-
-    Two documents link when their sets of ``width``-word shingles have a
-    Jaccard similarity of ``threshold`` percent or more; component_id is the
-    smallest doc_id reachable by links.  NULL texts and those without words have
-    no shingles and link with nothing.  Rows that repeat are returned each time.
-    """
+def _groups(docs: DataFrame, width: int, threshold: int) -> DataFrame:
+    """Per document: doc_id, row key, n, and the first document of its group (missing, doc_id, row)."""
     docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
     per_doc = settle(_summaries(docs, width), "shingle_sets")
     first = settle(per_doc.where("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "sets")
+        F.min(_as_first()).alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "sets")
     groups = max(1, per_doc.count() // GROUP_DOCS)
     members = settle(_signature_blocks(docs, width, threshold, groups).groupBy("part").applyInArrow(
         shared_signatures, "sign long, set_id long"), "signatures")
@@ -261,22 +260,47 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 80) -> D
         F.greatest("p.set_id", "q.set_id").alias("a"), F.least("p.set_id", "q.set_id").alias("b")).distinct()
     more = _verified(pairs.join(near, ["a", "b"], "left_anti"), first, docs, width, threshold)
 
-    # Nodes become the first document of each set, so a component is named by its smallest doc_id.
+    # A group's first document is the first one of all its sets.
     first = first.select("set_id", "first")
-    named = links.unionByName(more).join(first.withColumnsRenamed({"set_id": "a", "first": "x"}), "a").join(
-        first.withColumnsRenamed({"set_id": "b", "first": "y"}), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
-    joined = first.join(components(named), F.col("id") == F.col("first"), "left").select(
-        "set_id", F.coalesce("component", "first").alias("component"))
+    linked = settle(components(links.unionByName(more)).withColumnRenamed("id", "set_id").join(first, "set_id"),
+                    "linked_sets")
+    heads = linked.groupBy("component").agg(F.min("first").alias("head"))
+    joined = first.join(linked.join(heads, "component").select("set_id", "head"), "set_id", "left").select(
+        "set_id", F.coalesce("head", "first").alias("head"))
     own = F.when(F.col("n") > 0, F.col("set_id"))  # documents without shingles match no set
     return per_doc.withColumn("set_id", own).join(joined, "set_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+        "doc_id", "row", "n", F.coalesce("head", _as_first()).alias("head"))
+
+
+def _as_first() -> Column:
+    """Orders the documents of a group: by doc_id, those without one last."""
+    return F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
+
+
+def similar_documents(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
+
+    Two documents link when their sets of ``width``-word shingles have a
+    Jaccard similarity of ``threshold`` percent or more; component_id is the
+    smallest doc_id reachable by links, NULL if no document of the group has one.
+    NULL texts and those without words have no shingles and link with nothing.
+    Rows that repeat are returned each time, and different texts that share a
+    doc_id are documents of their own.
+    """
+    return _groups(docs, width, threshold).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.col("head.doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest doc_id."""
-    kept = similar_documents(docs, width, threshold).where("doc_id = component_id").select(
-        F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("__kept"), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one document of each group of near copies, the one with the smallest doc_id.
+
+    Documents without a doc_id are kept if their group has no other; different
+    texts that share a doc_id are judged one by one.  Of rows with equal doc_id
+    and text one is kept.
+    """
+    kept = _groups(docs, width, threshold).where("row = head.row").select(F.col("row").alias("__row")).distinct()
+    return docs.withColumn("__row", _row_key()).join(kept, "__row", "left_semi").dropDuplicates(
+        ["__row", "doc_id"]).select(*docs.columns)
 
 
 def document_similarity(spark: SparkSession, root: str) -> DataFrame:
