@@ -2,8 +2,8 @@
 
 Vectors hold whole numbers.  Each block of vectors keeps, next to the exact
 ones, the number of the cell that every component falls into.  Cells alone bound
-each score from above and below.  Exact vectors are then read in order of their
-bound, best first, until no unread one can still reach the kth result.
+each score from above and below.  The exact scores of the k that look best set a
+threshold, and all vectors whose bound reaches it are then scored exactly.
 
 Queries and vectors meet block by block, so memory depends on the block sizes
 only.
