@@ -78,7 +78,9 @@ def test_the_longest_run_is_reported_with_its_checksum(spark):
 
 # --- repeated lines -------------------------------------------------------
 
-def test_lines_stay_in_their_first_document(spark):
+@pytest.mark.parametrize("most_sent", [lines.MOST_SENT, 0])
+def test_lines_stay_in_their_first_document(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(lines, "MOST_SENT", most_sent)
     r = random.Random(2)
     pool = [f"Line number {i} is here" for i in range(40)] + ["short", "", "  LINE number 3 is here\t", "é" * 10, "é" * 9]
     rows = [(i, "\n".join(r.choice(pool) for _ in range(r.randrange(8)))) for i in range(80)]

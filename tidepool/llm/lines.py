@@ -9,10 +9,12 @@ compared exactly, and each repeated line stays in its first document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,13 @@ from tidepool.sources.tables import read_table
 
 ship_by_value(__name__)
 
-# Filters take 8 bits a line, up to 64 MB.  Beyond half a billion lines they let more single lines through, which are
-# then compared for nothing; the result stays the same.
-BITS_PER_LINE, LARGEST_FILTER = 8, 1 << 29
+# Filters take a bit for so many bytes of text, up to 64 MB.  Where texts have more lines than that suits, more single
+# lines pass and are compared for nothing; the result stays the same.
+BYTES_PER_BIT, LARGEST_FILTER = 16, 1 << 29
 # Bits of a filter that one task fills.
 PART_BITS = 1 << 21
+# So many repeated lines are sent to all tasks (24 bytes each).  If there are more, texts are shuffled to meet theirs.
+MOST_SENT = 1_000_000
 BLANKS = b" \t\n\v\f\r"
 
 
@@ -60,9 +64,9 @@ def repeated_line_filter(docs: DataFrame, shortest: int) -> np.ndarray:
     Each task sends the bits that its documents set, and one task per range of
     bits fills both filters there, a batch at a time.
     """
-    lines = docs.agg(F.sum(F.expr("octet_length(text) - octet_length(replace(text, '\n')) + 1"))).first()[0] or 0
+    held = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     size = PART_BITS
-    while size < min(BITS_PER_LINE * lines, LARGEST_FILTER):
+    while size < min(held // BYTES_PER_BIT, LARGEST_FILTER):
         size *= 2
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,20 +97,11 @@ def repeated_line_filter(docs: DataFrame, shortest: int) -> np.ndarray:
     return found.ravel()
 
 
-def drop_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, n_lines, n_dropped and the text of the lines that stay.
-
-    Lines are equal if they are so without white space at their ends and with
-    A-Z in lower case.  A line of ``shortest`` characters or more that several
-    documents hold stays in the one with the smallest doc_id only, there as often
-    as it occurs.  Rows that share a doc_id count as one document, and rows
-    without a doc_id as one that comes last.  A NULL or empty text is one empty
-    line.  Texts are moved once, to meet the lines they lose.
-    """
-    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
+def _suspected_lines(docs: DataFrame, shortest: int) -> DataFrame:
+    """(doc_id, row, a, b) for each line whose bits were all set twice; a and b name the line."""
     seen_twice = docs.sparkSession.sparkContext.broadcast(repeated_line_filter(docs, shortest))
 
-    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = seen_twice.value
         for batch in slices(batches):
             held = [_keys_of(t, shortest) for t in texts_as_bytes(batch)]
@@ -118,34 +113,70 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
                 [*(batch.column(c).take(pa.array(owner)) for c in ("doc_id", "row")),
                  *(pa.array(np.ascontiguousarray(c)) for c in names[hit].T)], ["doc_id", "row", "a", "b"])
 
-    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    lines = settle(docs.mapInArrow(suspects, "doc_id long, row long, a long, b long"), "suspected_lines")
+    return docs.mapInArrow(run, "doc_id long, row long, a long, b long")
+
+
+def _keep_lines(docs: DataFrame, is_lost: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """Texts without the lines that ``is_lost`` picks by a batch, the row each line is in and its name."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            held = [t.split(b"\n") for t in texts_as_bytes(batch)]
+            sizes = np.array([len(lines) for lines in held])
+            lost = is_lost(batch, np.repeat(np.arange(len(held)), sizes),
+                           _names([line_key(line) for lines in held for line in lines]))
+            ends = np.cumsum(sizes)
+            dropped = np.diff(np.concatenate([[0], np.cumsum(lost)[ends - 1]]))
+            texts = [b"\n".join(compress(lines, ~lost[end - len(lines):end]) if n else lines)
+                     for lines, end, n in zip(held, ends, dropped)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(dropped, pa.int64()),
+                                              pa.array(texts, pa.binary()).cast(pa.string())],
+                                             ["doc_id", "n_lines", "n_dropped", "text"])
+
+    return docs.mapInArrow(run, "doc_id long, n_lines long, n_dropped long, text string")
+
+
+def drop_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, n_lines, n_dropped and the text of the lines that stay.
+
+    Lines are equal if they are so without white space at their ends and with
+    A-Z in lower case.  A line of ``shortest`` characters or more that several
+    documents hold stays in the one with the smallest doc_id only, there as often
+    as it occurs.  Rows that share a doc_id count as one document, and rows
+    without a doc_id as one that comes last.  A NULL or empty text is one empty
+    line.
+    """
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").withColumn(
+        "row", F.xxhash64("doc_id", "text"))
+    lines = settle(_suspected_lines(docs, shortest), "suspected_lines")
     first = lines.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
                                         F.count_if(F.col("doc_id").isNull()).alias("nameless"))
-    # Of most lines that only looked repeated, nothing is left here.
-    first = first.where("first < last OR (first IS NOT NULL AND nameless > 0)").select("a", "b", "first")
+    # Lines that only looked repeated are in one document, as are those of nameless ones alone.
+    first = settle(first.where("first < last OR (first IS NOT NULL AND nameless > 0)").select("a", "b", "first"),
+                   "repeated_lines")
+    if first.count() <= MOST_SENT:
+        known = first.orderBy("a", "b").toArrow()
+        sent = docs.sparkSession.sparkContext.broadcast([known[c].to_numpy() for c in ("a", "b", "first")])
+
+        def has_earlier(batch: pa.RecordBatch, owner: np.ndarray, names: np.ndarray) -> np.ndarray:
+            a, b, earliest = sent.value
+            if not len(a):
+                return np.zeros(len(names), bool)
+            at = np.searchsorted(a, names[:, 0]).clip(max=len(a) - 1)
+            ids = batch.column("doc_id")
+            later = pa.compute.fill_null(ids, np.iinfo(np.int64).max).to_numpy()[owner] > earliest[at]
+            return (a[at] == names[:, 0]) & (b[at] == names[:, 1]) & later
+
+        return _keep_lines(docs.select("doc_id", "text"), has_earlier)
+
     lost = lines.join(first, ["a", "b"]).where("doc_id IS NULL OR first < doc_id").groupBy("row").agg(
         F.collect_set(F.struct("a", "b")).alias("lost"))
-    lost = lost.select("row", F.col("lost.a").alias("a"), F.col("lost.b").alias("b"))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            n_lines, n_dropped, texts = [], [], []
-            for text, a, b in zip(texts_as_bytes(batch), batch.column("a").to_pylist(), batch.column("b").to_pylist()):
-                lines = text.split(b"\n")
-                n_lines.append(len(lines))
-                if a:
-                    lost, keys = set(zip(a, b)), list(map(line_key, lines))
-                    lines = [line for line, key, name in zip(lines, keys, _names(keys).tolist())
-                             if tuple(name) not in lost]
-                n_dropped.append(n_lines[-1] - len(lines))
-                texts.append(b"\n".join(lines))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64()),
-                 pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "n_lines", "n_dropped", "text"])
+    def is_listed(batch: pa.RecordBatch, owner: np.ndarray, names: np.ndarray) -> np.ndarray:
+        listed = {(i, name["a"], name["b"]) for i, lost in enumerate(batch.column("lost").to_pylist())
+                  for name in lost or ()}
+        return np.fromiter(((i, a, b) in listed for i, (a, b) in zip(owner.tolist(), names.tolist())), bool, len(names))
 
-    return docs.join(lost, "row", "left").select("doc_id", "text", "a", "b").mapInArrow(
-        keep, "doc_id long, n_lines long, n_dropped long, text string")
+    return _keep_lines(docs.join(lost, "row", "left").select("doc_id", "text", "lost"), is_listed)
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
