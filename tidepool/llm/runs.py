@@ -209,10 +209,10 @@ def collapse_runs(docs: DataFrame, shortest: int = 12) -> DataFrame:
     the first period stays; the words kept are joined by one space.  A NULL or
     empty text has no words, no runs and becomes an empty text.  Repeated rows
     and rows without a doc_id are treated each by itself.  A task holds the
-    repeating stretches of about 4 MB of text at a time, or of one longer text.
+    repeating stretches of about 1 MB of text at a time, or of one longer text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=1 << 20):  # arrays of this size are reused, larger ones are mapped anew
             split = [t.split() for t in texts_as_bytes(batch)]
             sizes = np.array([len(w) for w in split])
             edges = np.concatenate([[0], np.cumsum(sizes)])
