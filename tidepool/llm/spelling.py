@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
@@ -97,6 +98,39 @@ def trie_paths(words: DataFrame, text: Column, name: str) -> DataFrame:
     return ranged.groupBy("part").applyInArrow(number, f"word string, {name} array<long>")
 
 
+def _cuts(words: DataFrame) -> DataFrame:
+    """Every pair (head, tail) of nodes that a word is cut into, plainly or with the letter between them left out.
+
+    ``last`` is NULL for plain cuts.  For others it tells whether the letter
+    differs from the next one: leaving out any letter of a run of equal ones gives
+    the same word, and only the last counts.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 5000):
+                part = batch.slice(start, 5000)
+                if not part.num_rows:
+                    continue
+                sizes = pa.compute.list_value_length(part.column("heads")).to_numpy()
+                heads, tails = (part.column(c).flatten().to_numpy() for c in ("heads", "tails"))
+                ends = np.cumsum(sizes)
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                place = np.arange(len(heads))
+                tails = tails[(2 * ends - sizes)[owner] - 1 - place]  # the suffix behind each place
+                inner = np.delete(place, ends - 1)
+                letters = np.frombuffer("\0".join([*part.column("word").to_pylist(), ""]).encode("utf-32-le"), np.uint32)
+                last = letters[inner] != letters[inner + 1]
+                rows = pa.array(np.concatenate([owner, owner[inner]]))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("word").take(rows), part.column("n").take(rows),
+                     pa.array(np.concatenate([heads, heads[inner]])), pa.array(np.concatenate([tails, tails[inner + 1]])),
+                     pa.concat_arrays([pa.nulls(len(place), pa.bool_()), pa.array(last)])],
+                    ["word", "n", "head", "tail", "last"])
+
+    return words.select("word", "n", "heads", "tails").mapInArrow(
+        run, "word string, n long, head long, tail long, last boolean")
+
+
 def nearest_words(words: DataFrame) -> DataFrame:
     """Per word of ``words`` (word, n) that has neighbours: n_near, how many, and near, the one of largest n.
 
@@ -105,22 +139,15 @@ def nearest_words(words: DataFrame) -> DataFrame:
     of nodes are ranked, never paired up: there is one for each letter at most.
     """
     nodes = trie_paths(words, F.col("word"), "heads").join(trie_paths(words, F.reverse("word"), "tails"), "word")
-    # A letter of a run of equal ones may be left out in several places with one result; only the last place counts.
-    cuts = F.expr("""transform(sequence(0, length(word)), i -> struct(
-        heads[i] AS head, tails[length(word) - i] AS whole, get(tails, length(word) - i - 1) AS skipped,
-        coalesce(substr(word, i + 1, 1) <> substr(word, i + 2, 1), true) AS last))""")
-    pairs = nodes.join(words, "word").select("word", "n", F.explode(cuts).alias("cut")).select(
-        F.struct((-F.col("n")).alias("less"), "word").alias("entry"), F.col("cut.head").alias("head"),
-        F.explode(F.array(F.struct(F.col("cut.whole").alias("tail"), F.lit(None).cast("boolean").alias("last")),
-                          F.struct(F.col("cut.skipped").alias("tail"), "cut.last"))).alias("end")).select(
-        "head", "end.*", "entry").where("tail IS NOT NULL")
-    # ``last`` is NULL for plain cuts, of which a pair of nodes has one at most.
+    pairs = _cuts(nodes.join(words, "word")).withColumn("entry", F.struct((-F.col("n")).alias("less"), "word"))
+    # A pair of nodes has one plain cut at most.
     pair = Window.partitionBy("head", "tail")
     ordered = pair.orderBy(F.col("last").isNull(), "entry")
     everywhere = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     skipped, plain = F.col("last").isNotNull(), F.col("last").isNull()
     met = pairs.select(
-        "entry", "last", F.row_number().over(ordered).alias("place"), F.lead(F.when(skipped, F.col("entry"))).over(ordered).alias("next"),
+        "entry", "last", F.row_number().over(ordered).alias("place"),
+        F.lead(F.when(skipped, F.col("entry"))).over(ordered).alias("next"),
         F.first(F.when(skipped, F.col("entry"))).over(everywhere).alias("top"),
         F.count_if(skipped).over(everywhere).alias("others"),
         F.min(F.when(plain, F.col("entry"))).over(everywhere).alias("whole"),
@@ -150,15 +177,17 @@ def spelling_variants(docs: DataFrame, shortest: int = 5, least: int = 3, ratio:
     words = settle(count_words(docs, shortest, least), "words")
     near = words.join(nearest_words(words), "word", "left")
     taken = F.col("near.n") >= ratio * F.col("n")
-    forms = settle(near.select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(taken, F.col("near.word")).alias("form"),
+    forms = settle(near.select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
+                               F.when(taken, F.col("near.word")).alias("form"),
                                F.when(taken, F.col("near.n")).alias("form_n")), "word_forms")
     # Every pass doubles the steps taken; n doubles with each step, so there are few.
     steps = settle(forms.where("form IS NOT NULL").select("word", F.col("form").alias("root")), "word_roots")
     while True:
         onward = steps.select(F.col("word").alias("root"), F.col("root").alias("beyond"))
-        further = settle(steps.join(onward, "root", "left").select("word", F.coalesce("beyond", "root").alias("root"),
-                                                                   F.col("beyond").isNotNull().alias("moved")), "word_roots")
+        further = settle(steps.join(onward, "root", "left").select(
+            "word", F.coalesce("beyond", "root").alias("root"), F.col("beyond").isNotNull().alias("moved")), "word_roots")
         steps = further.drop("moved")
         if further.where("moved").isEmpty():
             break
-    return forms.join(steps, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return forms.join(steps, "word", "left").select(
+        "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
