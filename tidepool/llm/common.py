@@ -20,6 +20,8 @@ ship_by_value(__name__)
 
 # A word: any run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# Module under which a Python worker keeps an object between tasks.
+STATE = "_tidepool_worker_state"
 
 
 def in_small_batches(df: DataFrame) -> DataFrame:
@@ -68,17 +70,27 @@ def worker_state(key: str, make: Callable[[], object]) -> object:
 
     Functions shipped by value get fresh globals in every task; caches that
     should outlive a task live here instead.  Workers serve one job after
-    another, so only the latest cache stays.
+    another, so only the latest cache stays, and only while tasks use it.
     """
-    home = sys.modules.setdefault("_tidepool_worker_state", types.ModuleType("_tidepool_worker_state"))
+    home = sys.modules.setdefault(STATE, types.ModuleType(STATE))
     if getattr(home, "key", None) != key:
         home.value = None
         return_memory()
         home.key, home.value = key, make()
         return_memory()
+    home.used = True
     return home.value
 
 
+def drop_unused_state() -> None:
+    """Forget the object kept by this worker if nothing asked for it since the last call."""
+    home = sys.modules.get(STATE)
+    if home and not home.used:
+        del sys.modules[STATE]
+    elif home:
+        home.used = False
+
+
 def return_memory() -> None:
     """Hand memory that this worker freed back to the system; workers outlive their tasks and would keep it."""
     pa.default_memory_pool().release_unused()
@@ -90,8 +102,11 @@ def return_memory() -> None:
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``size`` bytes of text, one row at least.
 
-    Between batches, memory that is no longer used goes back to the system.
+    Before the first batch and between batches, memory that is no longer used
+    goes back to the system.
     """
+    drop_unused_state()
+    return_memory()
     for batch in batches:
         start = 0
         lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0).to_pylist()
