@@ -85,7 +85,7 @@ def worker_state(key: str, make: Callable[[], object]) -> object:
 def drop_unused_state() -> None:
     """Forget the object kept by this worker if nothing asked for it since the last call."""
     home = sys.modules.get(STATE)
-    if home and not home.used:
+    if home and not getattr(home, "used", False):
         del sys.modules[STATE]
     elif home:
         home.used = False
