@@ -89,10 +89,10 @@ def test_tag_grammars(spark):
 
 
 def test_company_name_keys_and_idempotence(spark):
-    titles = ["株式会社サクラ物流様 更新案件", "（株）アオバ 御中", "ミライ工業_解約", " ", "Co., Ltd.ミライ"]
+    titles = ["株式会社サクラ物流様 更新案件", "（株）アオバ 御中", "ミライ工業_解約", " ", "Co., Ltd.ミライ", "株式 会社X", "X Co., Ltd.", "((株)株式株式会社会社)Y"]
     df = spark.createDataFrame([(t,) for t in titles], "t string")
     keys = [r[0] for r in df.select(company_name_key("t", from_title=True)).collect()]
-    assert keys == ["サクラ物流", "アオバ", "ミライ工業", None, ",ミライ"]
+    assert keys == ["サクラ物流", "アオバ", "ミライ工業", None, "ミライ", "X", "X", "Y"]
     again = df.select(company_name_key("t", from_title=True).alias("k")).select(company_name_key("k")).collect()
     assert [r[0] for r in again] == keys
 

@@ -17,7 +17,7 @@ LETTER_RUN_PATTERN = r"\p{L}+"
 # Addressee suffixes that end the company part of a deal title, and the legal
 # forms removed from a company name, written exactly as they occur.
 TITLE_SUFFIXES = ["様", "御中", "_"]
-LEGAL_FORMS = ["株式会社", "有限会社", "合同会社", "(株)", "（株）", "Inc.", "Co.", "Ltd."]
+LEGAL_FORMS = ["株式会社", "有限会社", "合同会社", "(株)", "（株）", "Inc.", "Co.,Ltd."]
 NAME_BRACKETS = "()（）"
 
 
@@ -37,18 +37,24 @@ def _alternation(words: list[str]) -> str:
 def company_name_key(col: Column | str, from_title: bool = False) -> Column:
     """Normalised company match key.
 
-    A deal title is first cut before the earliest addressee suffix; then the
-    legal forms, all white space (U+3000 included) and brackets are removed.
-    An empty result gives NULL.
+    A deal title is first cut before the earliest addressee suffix.  Then all
+    white space (U+3000 included) goes, then legal forms until none is left, then
+    brackets, and again until nothing changes, so a key gives itself.  An empty
+    result gives NULL.
     """
     col = F.col(col) if isinstance(col, str) else col
     x = col
     if from_title:
         x = F.regexp_replace(x, "(?s)(" + _alternation(TITLE_SUFFIXES) + ").*$", "")
-    x = F.regexp_replace(x, _alternation(LEGAL_FORMS), "")
-    x = F.regexp_replace(x, r"(?U)\s+", "")
-    x = F.regexp_replace(x, "[" + "".join("\\" + c for c in NAME_BRACKETS) + "]", "")
-    return F.nullif(x, F.lit(""))
+    forms, brackets = _alternation(LEGAL_FORMS), "[" + "".join("\\" + c for c in NAME_BRACKETS) + "]"
+
+    def shorter(name: Column) -> Column:
+        return F.when(name.rlike(forms), F.regexp_replace(name, forms, "")).otherwise(F.regexp_replace(name, brackets, ""))
+
+    x = F.regexp_replace(F.regexp_replace(x, r"(?U)\s+", ""), forms, "")
+    # Few names hold anything more; each further step makes such a name shorter.
+    more = F.aggregate(F.sequence(F.lit(1), F.length(x)), x, lambda name, _: shorter(name))
+    return F.nullif(F.when(x.rlike(f"{forms}|{brackets}"), more).otherwise(x), F.lit(""))
 
 
 def contains_any(col: Column | str, terms: list[str], ignore_case: bool = False) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.time import day_of, hour_of, month_of
 
-STAFF_BANDS = [(10, "1-10"), (50, "11-50"), (200, "51-200"), (1000, "201-1000")]
-STAFF_TOP = "1001+"
+STAFF_BANDS = [(10, "up to 10"), (50, "11-50"), (200, "51-200"), (1000, "201-1000")]
+STAFF_TOP = "over 1000"
 # Prefecture codes 1-47 grouped into regions (inclusive code ranges).
 REGION_GROUPS = [(1, 7, "hokkaido_tohoku"), (8, 14, "kanto"), (15, 23, "chubu"), (24, 30, "kinki"),
                  (31, 39, "chugoku_shikoku"), (40, 47, "kyushu")]

@@ -273,3 +273,54 @@ def balanced_control_sample(wp: DataFrame, cap: int = 10, seed: int | str = 0) -
     kept = pos.crossJoin(F.broadcast(total)).where(F.col("_g") < F.col("_total"))
     cols = ["post_id", "user_id", "arm", "side"]
     return treat.select(*cols).unionByName(kept.select(*cols))
+
+
+def daily_effect(posts: DataFrame, panel: DataFrame, arms: DataFrame, start: str = "2025-10-01T00:00:00Z",
+                 end: str = "2025-12-01T00:00:00Z") -> DataFrame:
+    """Posting rate per arm on each day after the user's baseline, treatment minus control.
+
+    Day d is the 24 hours that begin d days after a user's baseline.  A user
+    counts on a day if all of it lies from ``start`` to ``end``, with or without
+    posts.  How many do is found from the first and last such day of all users.
+    """
+    day = 86_400_000_000
+    since = lambda t: F.unix_micros(t) - F.unix_micros("baseline")
+    users = panel.where("both_sides").select("user_id", "rate_before").join(arms, "user_id").withColumns({
+        "first": F.greatest(F.ceil(since(utc_timestamp(start)) / day), F.lit(0)).cast("int"),
+        "last": (F.floor(since(utc_timestamp(end)) / day) - 1).cast("int")})
+    level = users.agg((F.avg(F.when(F.col("arm") == TREATMENT, F.col("rate_before")))
+                       - F.avg(F.when(F.col("arm") == CONTROL, F.col("rate_before")))).alias("effect_before"))
+    # Users with the same days become one row, so days are only listed for a few rows.
+    observed = users.where("first <= last").groupBy("arm", "first", "last").agg(F.count(F.lit(1)).alias("_users")).select(
+        "arm", "_users", F.explode(F.sequence("first", "last")).alias("day")).groupBy("arm", "day").agg(
+        F.sum("_users").alias("users"), F.lit(0).cast("long").alias("posts"))
+    posted = posts.select("user_id", "created_at").join(users, "user_id").withColumn(
+        "day", F.floor(since(F.col("created_at")) / day).cast("int")).where("day BETWEEN first AND last").groupBy(
+        "arm", "day").agg(F.lit(0).cast("long").alias("users"), F.count(F.lit(1)).alias("posts"))
+    per_arm = lambda column, arm: F.coalesce(F.sum(F.when(F.col("arm") == arm, F.col(column))), F.lit(0))
+    days = observed.unionByName(posted).groupBy("day").agg(
+        *[per_arm(c, arm).alias(f"{arm}_{c}") for arm in ARMS for c in ("users", "posts")])
+    rates = days.select("day", *[f"{arm}_users" for arm in ARMS],
+                        *[F.try_divide(f"{arm}_posts", f"{arm}_users").alias(f"{arm}_rate") for arm in ARMS])
+    return rates.withColumn("effect", F.col("treatment_rate") - F.col("control_rate")).crossJoin(F.broadcast(level))
+
+
+def arm_label_distribution(window: DataFrame, labels: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Per arm and side of the baseline: posts with each label, their share of all labelled posts, mean strength.
+
+    ``labels`` holds post_id, label and strength, several rows per post at times.
+    """
+    per_post = labels.groupBy("post_id", "label").agg(F.count("strength").alias("_n"), F.sum("strength").alias("_sum"))
+    found = window.select("post_id", "arm", "side").join(per_post, "post_id")
+    posts = found.select("arm", "side", "post_id").distinct().groupBy("arm", "side").agg(
+        F.count(F.lit(1)).alias("labelled_posts"))
+    rows = found.groupBy("arm", "side", "label").agg(F.count(F.lit(1)).alias("posts"), F.sum("_n").alias("_n"),
+                                                     F.sum("_sum").alias("_sum"))
+    every = window.sparkSession.createDataFrame(
+        [(arm, side, label) for arm in ARMS for side in ("before", "after") for label in vocabulary],
+        "arm string, side string, label string")
+    filled = every.join(posts, ["arm", "side"], "left").join(rows, ["arm", "side", "label"], "left").fillna(
+        0, ["posts", "labelled_posts"])
+    return filled.select("arm", "side", "label", "posts", "labelled_posts",
+                         F.try_divide(100.0 * F.col("posts"), F.col("labelled_posts")).alias("pct"),
+                         F.try_divide("_sum", "_n").alias("strength_mean"))

@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import json
 import re
+from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.shipping import ship_by_value
 from tidepool.functions.stats import exact_quantiles
+from tidepool.functions.time import day_of
 from tidepool.operators.accounts import seats_band
+from tidepool.operators.usage import page_views
 
 ship_by_value(__name__)
 
@@ -100,9 +103,28 @@ def compare_cohorts(mart: DataFrame, metrics: list[str] = COHORT_METRICS, label:
                     (F.col("retained_median") - F.col("churned_median")).alias("gap"))
 
 
-def churn_drivers(mart: DataFrame, features: list[str] = DRIVER_FEATURES, label: str = "churned",
-                  c: float = 1.0, min_rows: int = 10) -> DataFrame:
-    """Standardised L2 logistic regression of churn; features ranked by |coefficient|.
+@dataclass(frozen=True)
+class ChurnModel:
+    """A fitted churn model: per feature its mean, deviation and weight on the standardised value."""
+    features: list[str]
+    means: list[float]
+    deviations: list[float]
+    weights: list[float]
+    intercept: float
+    rows: int
+
+    def contributions(self) -> list[F.Column]:
+        """What each feature adds to the log-odds of a row; NULL where the feature is."""
+        return [F.when(F.col(f).isNotNull(), (F.col(f) - F.lit(m)) / F.lit(d) * F.lit(w) if d > 0 else F.lit(0.0))
+                for f, m, d, w in zip(self.features, self.means, self.deviations, self.weights)]
+
+    def probability(self) -> F.Column:
+        return 1 / (1 + F.exp(-sum(self.contributions(), F.lit(self.intercept))))
+
+
+def fit_churn_model(mart: DataFrame, features: list[str] = DRIVER_FEATURES, label: str = "churned",
+                    c: float = 1.0, min_rows: int = 10) -> ChurnModel | None:
+    """Standardised L2 logistic regression of churn on rows without NULLs; None for ``min_rows`` rows or fewer.
 
     Minimises 0.5 * |w|^2 + C * sum(log loss) with an unpenalised intercept,
     which is Spark's objective with regParam = 1 / (C * n).
@@ -110,8 +132,6 @@ def churn_drivers(mart: DataFrame, features: list[str] = DRIVER_FEATURES, label:
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
-    spark = mart.sparkSession
-    schema = "feature string, coefficient double, abs_coef double, direction string, rank int, rows_used bigint"
     complete = mart.where(F.col(label).isNotNull())
     for f in features:
         complete = complete.where(F.col(f).isNotNull())
@@ -120,18 +140,113 @@ def churn_drivers(mart: DataFrame, features: list[str] = DRIVER_FEATURES, label:
                      *[F.stddev_pop(f).alias(f"s_{f}") for f in features]).first()
     n = stats["n"]
     if n <= min_rows:
-        return spark.createDataFrame([], schema)
+        return None
     z = data.select("label", *[(F.when(F.lit(stats[f"s_{f}"] or 0.0) > 0,
                                        (F.col(f) - F.lit(stats[f"m_{f}"])) / F.lit(stats[f"s_{f}"] or 1.0))
                                 .otherwise(F.lit(0.0))).alias(f) for f in features])
     vec = VectorAssembler(inputCols=features, outputCol="features").transform(z)
     model = LogisticRegression(regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
                                fitIntercept=True, maxIter=1000, tol=1e-10).fit(vec)
-    coefs = [float(x) for x in model.coefficients]
-    rows = [(f, w, abs(w), "raises_churn" if w > 0 else "lowers_churn" if w < 0 else "none") for f, w in zip(features, coefs)]
+    return ChurnModel(features, [stats[f"m_{f}"] for f in features], [stats[f"s_{f}"] or 0.0 for f in features],
+                      [float(x) for x in model.coefficients], float(model.intercept), int(n))
+
+
+def churn_drivers(mart: DataFrame, features: list[str] = DRIVER_FEATURES, label: str = "churned",
+                  c: float = 1.0, min_rows: int = 10) -> DataFrame:
+    """Features ranked by the size of their coefficient in the churn model."""
+    schema = "feature string, coefficient double, abs_coef double, direction string, rank int, rows_used bigint"
+    model = fit_churn_model(mart, features, label, c, min_rows)
+    if model is None:
+        return mart.sparkSession.createDataFrame([], schema)
+    rows = [(f, w, abs(w), "raises_churn" if w > 0 else "lowers_churn" if w < 0 else "none")
+            for f, w in zip(features, model.weights)]
     ranked = sorted(rows, key=lambda r: (-r[2], r[0]))
-    out = [(r[0], r[1], r[2], r[3], i + 1, int(n)) for i, r in enumerate(ranked)]
-    return spark.createDataFrame(out, schema)
+    out = [(r[0], r[1], r[2], r[3], i + 1, model.rows) for i, r in enumerate(ranked)]
+    return mart.sparkSession.createDataFrame(out, schema)
+
+
+def risk_scores(mart: DataFrame) -> DataFrame:
+    """Churn probability of every contract that still runs, and the feature that raises it most.
+
+    Rows with a NULL feature stay, with level 'unknown', as do all rows if there
+    is nothing to learn from: too few rows, or all of them with one outcome.
+    """
+    model = fit_churn_model(mart) if _has_both_outcomes(mart) else None
+    if model:
+        # The greatest contribution wins, then the name that comes first.
+        added = [F.struct((-part).alias("less"), F.lit(f).alias("feature"))
+                 for f, part in zip(model.features, model.contributions())]
+        strongest = F.array_min(F.array(*added))
+        risk, driver = 100 * model.probability(), F.when(strongest["less"] < 0, strongest["feature"])
+    else:
+        risk, driver = F.lit(None).cast("double"), F.lit(None).cast("string")
+    rated = mart.where("churned = 0").select("corporate_no", "account_id", risk.alias("risk"), driver.alias("main_driver"))
+    level = (F.when(F.col("risk") >= 70, "high").when(F.col("risk") >= 40, "medium")
+             .when(F.col("risk").isNotNull(), "low").otherwise("unknown"))
+    return rated.select("corporate_no", "account_id", "risk", level.alias("level"),
+                        F.when(F.col("risk").isNotNull(), F.col("main_driver")).alias("main_driver"))
+
+
+def _has_both_outcomes(mart: DataFrame) -> bool:
+    return mart.dropna(subset=[*DRIVER_FEATURES, "churned"]).select("churned").distinct().count() == 2
+
+
+def ranking_quality(mart: DataFrame, parts: int = 3) -> DataFrame:
+    """How well such a model ranks contracts left out of its fitting: one row (part, rows, auc) per part left out.
+
+    auc is the chance that a churned contract is rated above one that runs, 0.5
+    for ties.  Contracts of one company are left out together.  Parts with one
+    outcome only, or nothing to learn from, have no auc.
+    """
+    mart = mart.dropna(subset=[*DRIVER_FEATURES, "churned"]).withColumn("_part", F.pmod(F.xxhash64("corporate_no"), F.lit(parts)))
+    found = mart.sparkSession.createDataFrame([], "part int, rows long, auc double")
+    for part in range(parts):
+        rest, held = mart.where(F.col("_part") != part), mart.where(F.col("_part") == part)
+        model = fit_churn_model(rest) if _has_both_outcomes(rest) else None
+        rated = held.select(F.round(model.probability(), 6).alias("risk") if model else F.lit(0.5).alias("risk"), "churned")
+        # Rows per rounded probability, so the running sum sees a bounded number of rows.
+        steps = rated.groupBy("risk").agg(F.sum("churned").alias("gone"), F.sum(1 - F.col("churned")).alias("stay"))
+        below = F.coalesce(F.sum("stay").over(Window.orderBy("risk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        pairs = steps.select("gone", "stay", ((below + F.col("stay") / 2) * F.col("gone")).alias("won"))
+        auc = F.try_divide(F.sum("won"), F.sum("gone") * F.sum("stay"))
+        found = found.unionByName(pairs.agg(
+            F.lit(part).alias("part"), F.coalesce(F.sum(F.col("gone") + F.col("stay")), F.lit(0)).alias("rows"),
+            (auc if model else F.lit(None).cast("double")).alias("auc")))
+    return found
+
+
+def usage_before_end(ends: DataFrame, flat: DataFrame, memberships: DataFrame, saved: DataFrame,
+                     notes: DataFrame) -> DataFrame:
+    """Monthly usage of each account of ``ends`` (account_id, contract_end) up to the month its contract ended.
+
+    Starts with the account's first month of any use; later months without use
+    have 0.  Page views and users of months before web events were recorded at
+    all are NULL.  Use after the contract's end is left out.
+    """
+    month = lambda date: F.trunc(date, "month").alias("_month")
+    in_time = lambda rows, date: rows.join(ends, "account_id").where(F.col(date) <= F.col("contract_end"))
+    members = memberships.where("account_id IS NOT NULL").select("membership_id", "account_id")
+    views = in_time(page_views(flat).withColumn("account_id", F.col("org_id")), "event_date").groupBy(
+        "account_id", month("event_date"), "visitor_id").agg(F.count(F.lit(1)).alias("_views")).groupBy(
+        "account_id", "_month").agg(F.sum("_views").alias("page_views"), F.count("visitor_id").alias("users"))
+    lists = saved.where("container_kind = 'list'").join(members, "membership_id").groupBy(
+        "account_id", "container_id").agg(F.min(day_of("created_at")).alias("_day"))
+    lists = in_time(lists, "_day").groupBy("account_id", month("_day")).agg(F.count(F.lit(1)).alias("lists_created"))
+    written = in_time(notes.join(members, "membership_id").select("account_id", day_of("created_at").alias("_day")), "_day") \
+        .groupBy("account_id", month("_day")).agg(F.count(F.lit(1)).alias("notes"))
+    used = views.join(lists, ["account_id", "_month"], "full").join(written, ["account_id", "_month"], "full")
+    recorded = flat.agg(F.trunc(F.min("event_date"), "month").alias("_recorded"))
+    months = F.sequence("_first", F.trunc("contract_end", "month"), F.expr("INTERVAL 1 MONTH"))
+    every = used.groupBy("account_id").agg(F.min("_month").alias("_first")).join(ends, "account_id").select(
+        "account_id", "contract_end", F.explode(months).alias("_month")).crossJoin(F.broadcast(recorded))
+    known = F.col("_month") >= F.col("_recorded")
+    rows = every.join(used, ["account_id", "_month"], "left").select(
+        "account_id", F.date_format("_month", "yyyy-MM").alias("month"), "contract_end",
+        F.months_between(F.trunc("contract_end", "month"), "_month").cast("int").alias("months_before_end"),
+        *[F.when(known, F.coalesce(c, F.lit(0))).alias(c) for c in ("page_views", "users")],
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("lists_created", "notes")])
+    highest = F.max("page_views").over(Window.partitionBy("account_id"))
+    return rows.withColumn("peak_pct", F.try_divide(100.0 * F.col("page_views"), highest))
 
 
 _SPLIT = re.compile(r"^\s*(If|Else) \(feature (\d+) (<=|>|in|not in) ([^)]+)\)\s*$")

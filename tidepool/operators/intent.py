@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions.text import contains_any
+
 COMPONENTS = ["views_2w", "views_2m", "spike", "frequency"]
 
 
@@ -133,3 +135,17 @@ def daily_trend(scores: DataFrame) -> DataFrame:
         F.count_distinct("corporate_no").cast("bigint").alias("companies"),
         F.count_distinct("client_id").cast("bigint").alias("clients"),
         F.count_if(F.col("level") == 3).cast("bigint").alias("high_rows"))
+
+
+def category_company_intent(views: DataFrame, scores: DataFrame, terms: list[str], as_of: str = "2025-11-30",
+                            days: int = 7) -> DataFrame:
+    """Per category whose name holds a term: recent viewers, and how many of them now stand at middle and high intent."""
+    viewers = recent(views.where(contains_any("category", terms, ignore_case=True)), "view_date", as_of, days,
+                     upper=True).select("category_id", "category", "corporate_no").distinct()
+    current = scores.where(F.col("change_date") <= F.to_date(F.lit(as_of))).groupBy("client_id", "corporate_no").agg(
+        F.max(F.struct("change_date", "level"))["level"].alias("level"))
+    levels = current.groupBy(corp_text().alias("corporate_no")).agg(
+        F.max((F.col("level") == 2).cast("int")).alias("_mid"), F.max((F.col("level") == 3).cast("int")).alias("_high"))
+    return viewers.join(levels, "corporate_no", "left").groupBy("category_id", "category").agg(
+        F.count("corporate_no").alias("viewers"), F.coalesce(F.sum("_mid"), F.lit(0)).alias("companies_mid"),
+        F.coalesce(F.sum("_high"), F.lit(0)).alias("companies_high"))

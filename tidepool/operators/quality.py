@@ -146,3 +146,18 @@ def audit_report(spark: SparkSession, audits: DataFrame, hygiene: DataFrame, err
             F.lit(None).cast("string").alias("issues"))
         ok = ok.unionByName(err)
     return ok.withColumn("ok", F.coalesce(F.col("issues") == "", F.lit(False)))
+
+
+def repaired_keys(rel: Relation, child: DataFrame, parent: DataFrame) -> DataFrame:
+    """Per distinct orphan key of a relation, the parent key that agrees with it but for edge blanks and letter case."""
+    plain = F.upper(F.regexp_replace("k", "^[ \\t\\n\\u3000]+|[ \\t\\n\\u3000]+$", ""))
+    parents = _key(parent, rel.parent_key).where("k IS NOT NULL").distinct()
+    orphans = _key(child, rel.child_key).where("k IS NOT NULL").groupBy("k").agg(
+        F.count(F.lit(1)).alias("child_rows")).join(parents, "k", "left_anti")
+    known = parents.withColumn("_plain", plain).where("_plain <> ''").groupBy("_plain").agg(
+        F.count(F.lit(1)).alias("_many"), F.min("k").alias("_first"))
+    many = F.coalesce("_many", F.lit(0))
+    status = F.when(many == 1, "repaired").when(many > 1, "ambiguous").otherwise("unresolved")
+    return orphans.withColumn("_plain", plain).join(known, "_plain", "left").select(
+        F.lit(rel.relation_id).alias("relation_id"), F.col("k").alias("raw_key"), "child_rows", many.alias("candidates"),
+        status.alias("status"), F.when(many == 1, F.col("_first")).alias("parent_key"))

@@ -326,3 +326,57 @@ def account_monthly_trends(accounts: DataFrame, flat: DataFrame, memberships: Da
               .join(n, ["account_id", "month"], "left")
     return out.select("account_id", "month", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                                for c in ("page_views", "lists_created", "notes")])
+
+
+def session_table(flat: DataFrame) -> DataFrame:
+    """One row per visit (visitor_id, session_id): length, pages, entry, exit and account.
+
+    Events without a session_id belong to no visit.  Of page views at the same
+    time the smaller page is the entry and the greater one the exit.  Events are
+    first summed per page of a visit, so a visitor with very many rows is no
+    burden to one task.
+    """
+    page = F.when(F.col("event_name") == "page_view", F.col("page_location"))
+    at_page = F.when(page.isNotNull(), F.struct("event_ts", "page_location"))
+    per_page = flat.where("session_id IS NOT NULL").groupBy("visitor_id", "session_id", page.alias("page")).agg(
+        F.min(F.when(F.col("org_id").isNotNull(), F.struct("event_ts", "org_id"))).alias("account"),
+        F.min("event_ts").alias("started_at"), F.max("event_ts").alias("ended_at"), F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_name") == "page_view").alias("page_views"), F.min(at_page).alias("entry"),
+        F.max(at_page).alias("exit"), F.sum("engagement_msec").alias("engagement_msec"))
+    visits = per_page.groupBy("visitor_id", "session_id").agg(
+        F.min("account").alias("account"), F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.sum("events").alias("events"), F.sum("page_views").alias("page_views"), F.count("page").alias("pages"),
+        F.min("entry").alias("entry"), F.max("exit").alias("exit"),
+        F.coalesce(F.sum("engagement_msec"), F.lit(0)).alias("engagement_msec"))
+    seconds = F.floor((F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1_000_000).cast("long")
+    return visits.select(
+        "visitor_id", "session_id", F.col("account.org_id").alias("account_id"), "started_at", "ended_at",
+        seconds.alias("seconds"), "events", "page_views", "pages", F.col("entry.page_location").alias("entry_page"),
+        F.col("exit.page_location").alias("exit_page"), "engagement_msec")
+
+
+# Steps of the funnel per user, each reached by a page view in one page group.
+USER_STEPS = [("searched", "search"), ("viewed_company", "company"), ("used_tracking", "tracking")]
+
+
+def user_value_funnel(flat: DataFrame) -> DataFrame:
+    """Share of users, as pairs of visitor and account, with a page view in each step's page group."""
+    reached = [F.max((F.col("_group") == group).cast("int")).alias(step) for step, group in USER_STEPS]
+    users = (page_views(flat).where("org_id IS NOT NULL").withColumn("_group", page_group())
+             .groupBy("visitor_id", "org_id").agg(*reached))
+    totals = users.agg(F.count(F.lit(1)).alias("base"),
+                       *[F.coalesce(F.sum(step), F.lit(0)).alias(step) for step, _ in USER_STEPS])
+    rows = [F.struct(F.lit(step).alias("step"), F.lit(i).alias("step_order"), F.col(step).alias("users"))
+            for i, step in enumerate(["base", *dict(USER_STEPS)])]
+    return totals.select("base", F.inline(F.array(*rows))).select(
+        "step", "step_order", "users", F.try_divide(100.0 * F.col("users"), F.col("base")).alias("pct"))
+
+
+def unclassified_account_pages(flat: DataFrame) -> DataFrame:
+    """Views and distinct viewers of each page that no page group covers, per account."""
+    other = page_views(flat).where(F.col("org_id").isNotNull() & F.col("page_location").isNotNull()
+                                   & (page_group() == OTHER))
+    per_visitor = other.groupBy(F.col("org_id").alias("account_id"), "page_location", "visitor_id").agg(
+        F.count(F.lit(1)).alias("_views"))
+    return per_visitor.groupBy("account_id", "page_location").agg(
+        F.sum("_views").alias("views"), F.count("visitor_id").alias("users"))

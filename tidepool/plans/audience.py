@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import audience as A
+from tidepool.operators.mentions import mention_links, mention_network
 from tidepool.plans.common import ACTIVITY_COLUMNS, CLEAN_POSTS_SQL, audience, clean_posts
 from tidepool.sources.tables import read_table
 
@@ -47,6 +48,16 @@ def source_leaderboard(spark: SparkSession, root: str, n: int = 20) -> DataFrame
     return A.source_leaderboard(A.daily_activity(audience(spark, root, columns=ACTIVITY_COLUMNS)), n)
 
 
+def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether an audience stays: how many of each week's new users post again in later weeks."""
+    return A.retention_cohorts(audience(spark, root, columns=["created_at", "user_id", "handle"]))
+
+
+def user_mention_network(spark: SparkSession, root: str) -> DataFrame:
+    """Influence of accounts in the network of who mentions whom."""
+    return mention_network(mention_links(clean_posts(spark, root, ["handle", "content"])))
+
+
 def weekday_hour_matrix(spark: SparkSession, root: str) -> DataFrame:
     return A.weekday_hour_matrix(audience(spark, root, columns=ACTIVITY_COLUMNS))
 

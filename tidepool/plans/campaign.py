@@ -105,3 +105,17 @@ def impact_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 def balanced_control_sample(spark: SparkSession, root: str, cap: int = 10, seed: int = 7) -> DataFrame:
     return C.balanced_control_sample(_Inputs(spark, root).window, cap, seed)
+
+
+def campaign_daily_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Treatment minus control posting rate per day after baseline: how long the campaign's effect lasts."""
+    x = _Inputs(spark, root).stored()
+    return C.daily_effect(x.window, x.panel, x.window.select("user_id", "arm", "baseline").distinct())
+
+
+def arm_label_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How the emotions in posts are spread per arm, before and after baseline."""
+    labels = L.explode_labels(read_table(spark, root, "label_responses")).select(
+        "post_id", L.canonical_label().alias("label"), "strength")
+    return C.arm_label_distribution(store(_Inputs(spark, root).window.select("post_id", "arm", "side"), "campaign_window"),
+                                    labels, [*L.CANDIDATES, L.OTHER])

@@ -10,6 +10,7 @@ from tidepool.operators import churn as CH
 from tidepool.operators import intent as I
 from tidepool.operators import usage as U
 from tidepool.operators.contracts import split_status_sheet
+from tidepool.plans.contracts import loss_reason_match
 from tidepool.sources.storage import new_work_dir, store, write_parquet
 from tidepool.sources.tables import read_table, require_columns
 
@@ -81,3 +82,28 @@ def account_risk_dossier(spark: SparkSession, root: str, as_of: str = "2025-11-3
     st = CH.one_contract(status)
     attrs = first.select("account_id", "c.*").join(st, "corporate_no", "left")
     return CH.risk_dossier(attrs, trends, scorer or CH.keyword_risk_scorer)
+
+
+def churn_risk_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every contract that still runs with its churn risk and main driver.
+
+    Written to ``out``/scores; ``out``/quality tells how well such a model ranks
+    contracts that it was not fitted on.
+    """
+    mart = store(wide_mart(spark, root), "account_mart")
+    out = out or new_work_dir(spark, "churn_risk")
+    write_parquet(CH.ranking_quality(mart), f"{out}/quality")
+    write_parquet(CH.risk_scores(mart), f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
+
+
+def account_churn_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly usage of churned accounts up to their contract's end: how early does it drop?"""
+    companies = read_table(spark, root, "companies")
+    accounts = companies.where("corporate_no IS NOT NULL").groupBy("corporate_no").agg(
+        F.min_by("account_id", "company_id").alias("account_id"))
+    ends = loss_reason_match(spark, root).where("churned = 1 AND contract_end IS NOT NULL").join(
+        accounts.where("account_id IS NOT NULL"), "corporate_no").groupBy("account_id").agg(
+        F.max("contract_end").alias("contract_end"))
+    return CH.usage_before_end(store(ends, "contract_ends"), U.flat_events(read_table(spark, root, "web_events")),
+                               *[read_table(spark, root, t) for t in ("memberships", "saved_items", "account_notes")])

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidepool.operators import intent as I
 from tidepool.sources.tables import read_table
 
+# Terms in the names of product categories that sales software belongs to.
+SALES_TERMS = ["営業", "CRM", "SFA", "セールス", "リード", "顧客管理", "商談", "MA", "マーケティング"]
+
 
 def _scores(spark, root):
     return read_table(spark, root, "intent_scores")
@@ -40,6 +43,12 @@ def account_intent_features(spark: SparkSession, root: str, as_of: str = "2025-1
     return I.account_intent_features(_scores(spark, root), read_table(spark, root, "category_views"), as_of)
 
 
+def category_company_intent(spark: SparkSession, root: str, terms: list[str] = SALES_TERMS,
+                            as_of: str = "2025-11-30") -> DataFrame:
+    """For categories of interest, how many of the companies viewing them now stand at middle or high intent."""
+    return I.category_company_intent(read_table(spark, root, "category_views"), _scores(spark, root), terms, as_of)
+
+
 def recent_high_intent_companies(spark: SparkSession, root: str, level: int = 3, n: int = 100) -> DataFrame:
     return I.recent_named_companies(_scores(spark, root), read_table(spark, root, "companies"), level, n)
 

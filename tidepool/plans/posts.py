@@ -11,7 +11,7 @@ from tidepool.operators import posts as P
 from tidepool.operators.sampling import sample_n, sample_per_group
 from tidepool.plans.common import clean_posts
 from tidepool.sources.storage import new_work_dir, path_exists, write_delimited, write_parquet
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, read_table_family
 
 FEATURE_COLUMNS = ["post_id", "day", "hour", "weekday", "has_media", "has_url", "text_length",
                    "engagement", "engagement_per_char", "length_band"]
@@ -30,6 +30,19 @@ def ingest_post_snapshots(spark: SparkSession, root: str, out: str | None = None
     return spark.read.parquet(out).select(*P.CLEAN_POST_COLUMNS)
 
 
+def ingest_source_tables(spark: SparkSession, folder: str, since: str, prefix: str = "") -> DataFrame:
+    """Snapshots of all tracked subjects from an ingestion date on, one table per subject, read as one.
+
+    The folder is searched for tables; see ``read_table_family`` for how they are stored.
+    """
+    raw = read_table_family(spark, folder, since, prefix=prefix, required={
+        "ingested_at": None, "subject_id": None, "keyword": None, "user": ["id"],
+        "post": ["id", "content", "likes", "reposts", "replies", "quotes"]})
+    return raw.select("source", "ingested_at", "subject_id", "keyword", F.col("post.id").alias("post_id"),
+                      F.col("user.id").alias("user_id"), "post.content", "post.likes", "post.reposts", "post.replies",
+                      "post.quotes")
+
+
 def merge_batches(spark: SparkSession, raw: DataFrame, cut: str, state: str,
                   batch_unit: str = "week", buckets: int = 16) -> None:
     """Load snapshots before ``cut`` as the clean table at ``state``, then merge

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import quality as Q
-from tidepool.sources.storage import new_work_dir, write_delimited
+from tidepool.operators.usage import flat_events
+from tidepool.sources.storage import new_work_dir, write_delimited, write_parquet
 from tidepool.sources.tables import INPUT_TABLES, read_table, table_path
 
 PROFILED_TABLES = ["post_snapshots", "web_events", "companies"]
@@ -77,6 +78,19 @@ def audit_report(spark: SparkSession, root: str, relations=Q.DECLARED_RELATIONS,
     return report
 
 
+def orphan_key_repair(spark: SparkSession, root: str, relations=Q.DECLARED_RELATIONS, out: str | None = None) -> DataFrame:
+    """Map from orphan keys to the parent keys they were meant to name, written to ``out``.
+
+    Besides the declared relations it covers the account ids of web events.
+    """
+    found = [Q.repaired_keys(r, read_table(spark, root, r.child), read_table(spark, root, r.parent)) for r in relations]
+    web = Q.Relation("r9", "web_events", "org_id", "companies", "account_id")
+    found.append(Q.repaired_keys(web, flat_events(read_table(spark, root, "web_events")), read_table(spark, root, "companies")))
+    out = out or new_work_dir(spark, "key_map")
+    write_parquet(_union(found), out)
+    return spark.read.parquet(out)
+
+
 # Reference SQL (DuckDB dialect) stating what the relation audit returns.
 FOREIGN_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{r.relation_id}' AS relation_id,

@@ -111,6 +111,23 @@ def account_monthly_trends(spark: SparkSession, root: str, as_of: str = "2025-11
                                     read_table(spark, root, "account_notes"), as_of)
 
 
+def web_session_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per visit, written as a table to ``out``: the base for journey analysis."""
+    out = out or new_work_dir(spark, "web_sessions")
+    write_parquet(U.session_table(flat_events(spark, root)), out)
+    return spark.read.parquet(out)
+
+
+def user_value_funnel(spark: SparkSession, root: str, as_of: str = "2025-11-30") -> DataFrame:
+    """Share of single users who reach each value step in the 90 days before ``as_of``."""
+    return U.user_value_funnel(flat_events(spark, root, *U.days_until(as_of)))
+
+
+def unclassified_account_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Who uses pages that no feature rule covers yet."""
+    return U.unclassified_account_pages(flat_events(spark, root))
+
+
 # Reference SQL (DuckDB dialect) for the flat events and the usage metrics.
 FLAT_EVENTS_SQL = """
 WITH flat AS (

@@ -85,12 +85,15 @@ def write_json(df: DataFrame, path: str) -> None:
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",",
-                   rename: dict[str, str] | None = None, schema=None, multi_line: bool = False) -> DataFrame:
+                   rename: dict[str, str] | None = None, schema=None, multi_line: bool = False,
+                   line_sep: str | None = None) -> DataFrame:
     """Read CSV/TSV with a header; keys stay text unless a schema says otherwise.
 
     ``multi_line`` allows line breaks inside quoted values; each file is then read by one task.
+    ``line_sep`` ends a record; if it is not given, the first line end of a file counts.
     """
     reader = spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", multi_line)
+    reader = reader.option("lineSep", line_sep) if line_sep else reader
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", False)
     df = reader.csv(path)
     df = df.toDF(*[c.strip() for c in df.columns])

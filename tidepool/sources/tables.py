@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 INPUT_TABLES = (
@@ -45,3 +49,34 @@ def require_columns(df: DataFrame, required: dict[str, list[str] | None],
             missing.extend(f"{name}.{s}" for s in sub if s not in have)
     if missing:
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
+
+
+def find_tables(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, str]:
+    """Name and path of each table stored in a folder, on any file system Spark reaches.
+
+    Every sub-folder whose name begins with ``prefix`` is a table; what follows is
+    its name, with special characters written as %XX.
+    """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    inside = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(place)
+    folders = sorted((f.getPath().getName(), f.getPath().toString()) for f in inside if f.isDirectory())
+    return {unquote(name.removeprefix(prefix)): path for name, path in folders
+            if name.startswith(prefix) and name[0] not in "._"}
+
+
+def read_table_family(spark: SparkSession, folder: str, since: str, date_column: str = "ingestion_date",
+                      prefix: str = "", required: dict[str, list[str] | None] | None = None) -> DataFrame:
+    """All tables of a folder as one, each row tagged with the name of its table (``source``).
+
+    Tables are stored in one sub-folder per date; those before ``since`` are not
+    read.  Columns that some tables lack are NULL there, but each table must have
+    the ``required`` ones.
+    """
+    found = []
+    for name, path in find_tables(spark, folder, prefix).items():
+        table = spark.read.parquet(path)
+        require_columns(table, {date_column: None, **(required or {})}, f"table {name}")
+        found.append(table.where(F.col(date_column) >= F.to_date(F.lit(since))).withColumn("source", F.lit(name)))
+    if not found:
+        raise ValueError(f"no tables in {folder}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
