@@ -117,25 +117,31 @@ def train(texts: list[bytes], languages: list[str], dimensions: int = 16, epochs
     return model
 
 
-def fit_languages(labelled: DataFrame, sample_rows: int = 1500) -> LanguageModel:
+def fit_languages(labelled: DataFrame, sample_rows: int = 1500) -> LanguageModel | None:
     """Train on at most ``sample_rows`` rows of (doc_id, text, lang), drawn by a hash of doc_id.
 
-    Rows without text or lang are skipped.
+    Rows without text or lang are skipped; if none is left, there is no model.
     """
     rows = labelled.where("lang IS NOT NULL AND text != ''").withColumn("_draw", F.xxhash64("doc_id"))
     # The border is found on the hashes alone, so that only the sample's texts travel.
     border = rows.select("_draw").orderBy("_draw").limit(sample_rows).agg(F.max("_draw")).first()[0]
     sample = rows.where(F.col("_draw") <= F.lit(border)).select("_draw", "text", "lang").limit(2 * sample_rows).collect()
+    if not sample:
+        return None
     sample = sorted(sample)[:sample_rows]
     return train([r["text"].encode() for r in sample], [r["lang"] for r in sample])
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add lang_pred, lang_score (0 to 1) and lang_accepted to ``docs``; columns of those names are replaced.
 
     A NULL text or one without a letter gets ``und``, score 0, and is not
-    accepted.  Only the text is looked at, and all of it.
+    accepted.  Only the text is looked at, and all of it.  Without a model every
+    text gets ``und`` and score 0, and all are accepted, since nothing speaks
+    against them.
     """
+    if model is None:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0), "lang_accepted": F.lit(True)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
     added = ["lang_pred", "lang_score", "lang_accepted"]
     kept = in_small_batches(docs).drop(*added)

@@ -40,7 +40,7 @@ KEY_BYTES = 6
 # Steps per factor of e in which estimates are grouped for learning the weights.
 GRAIN = 8
 NEVER = -10_000
-BLOCK = "block long, tune boolean, doc_ids binary, train binary, sizes binary, words binary, tokens binary"
+BLOCK = "block long, tune boolean, doc_ids binary, named binary, train binary, sizes binary, words binary, tokens binary"
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -49,7 +49,9 @@ def _blocks(docs: DataFrame) -> DataFrame:
         import uuid
         for batch in slices(batches, size=4 << 20):
             texts = texts_as_bytes(batch)
-            ids, train, tune = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "train", "tune"))
+            train, tune = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("train", "tune"))
+            named = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+            ids = batch.column("doc_id").fill_null(0).to_numpy()
             for kind in (False, True):
                 rows = np.flatnonzero(tune == kind)
                 if not len(rows):
@@ -58,12 +60,13 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 words, tokens = np.unique(np.concatenate(hashed), return_inverse=True)
                 yield pa.RecordBatch.from_pylist([{
                     "block": uuid.uuid4().int >> 66, "tune": kind, "doc_ids": ids[rows].astype("<i8").tobytes(),
+                    "named": named[rows].tobytes(),
                     "train": train[rows].astype(np.uint8).tobytes(),
                     "sizes": np.array([len(h) for h in hashed], "<i8").tobytes(), "words": planes(words),
                     "tokens": planes(tokens.astype("<u4"))}], schema)
 
     schema = pa.schema([("block", pa.int64()), ("tune", pa.bool_()),
-                        *((c, pa.binary()) for c in ("doc_ids", "train", "sizes", "words", "tokens"))])
+                        *((c, pa.binary()) for c in ("doc_ids", "named", "train", "sizes", "words", "tokens"))])
     return settle(docs.mapInArrow(run, BLOCK), "text_blocks")
 
 
@@ -71,7 +74,7 @@ class Block:
     """The documents of one block and its distinct words and word pairs."""
 
     def __init__(self, row: dict):
-        self.doc_ids = np.frombuffer(row["doc_ids"], "<i8")
+        self.doc_ids = pa.array(np.frombuffer(row["doc_ids"], "<i8"), mask=~np.frombuffer(row["named"], bool))
         self.train = np.frombuffer(row["train"], np.uint8).astype(bool)
         self.sizes = np.frombuffer(row["sizes"], "<i8")
         self.words = from_planes(row["words"], "<u8")

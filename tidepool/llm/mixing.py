@@ -52,8 +52,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), rep
 
 
 def draw_key(seed: int = 0) -> Column:
-    """Random number that orders the documents of a source."""
-    return F.xxhash64(F.col("doc_id"), F.lit(seed))
+    """Random number that orders the documents of a source, also if they have no doc_id or share one."""
+    return F.xxhash64(F.col("doc_id"), F.col("text"), F.lit(seed))
 
 
 def draw_plan(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats: int = 3) -> DataFrame:
@@ -139,8 +139,8 @@ def _times(key: Column) -> Column:
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats: int = 3, seed: int = 0) -> DataFrame:
     """``docs`` in the mixed proportions: a document drawn n times is returned n times.
 
-    Needs doc_id, source and text; other columns are kept.  Documents that
-    share a doc_id are drawn alike.  Texts without words (NULL and empty ones
+    Needs doc_id, source and text; other columns are kept.  Rows that repeat
+    both doc_id and text are drawn alike.  Texts without words (NULL and empty ones
     too) take none of the budget and are drawn like their neighbours in the
     random order; a source without any words is left out.
     """

@@ -11,6 +11,7 @@ bundled first, so that thousands of copies are compared as a few.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -128,29 +129,38 @@ def near_links(vectors: DataFrame, least: float = 0.95, sample_rows: int = 10_00
 
 
 def deduplicate(vectors: DataFrame, least: float = 0.95) -> DataFrame:
-    """One row per vec_id: n_links, component_id and kept (the group's representative).
+    """One row per row of ``vectors``: vec_id, n_links, component_id and kept (the group's representative).
 
-    Two vectors link when their cosine is at least ``least``.  NULL vectors,
-    zero vectors and those with NULL or non-finite components link with nothing
-    and are kept.  Of rows that repeat a vec_id the smallest vector counts.  All
-    vectors must have one length.
+    Two vectors link when they have one length and their cosine is at least
+    ``least``.  NULL vectors, zero vectors and those with NULL or non-finite
+    components link with nothing and are kept.  component_id is the smallest
+    vec_id of the group, NULL if no member has one.  Rows that share a vec_id are
+    vectors of their own; those with the group's smallest vec_id are all kept.
     """
-    once = settle(vectors.groupBy(F.col("vec_id").cast("long")).agg(F.min("embedding").alias("embedding")), "vectors")
+    rows = settle(vectors.select(F.col("vec_id").cast("long"), "embedding"), "vectors")
     whole = is_complete(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
     # Equal vectors go to bundles of about BUNDLE_ROWS at most, which are compared like single vectors.
-    bundle = F.pmod(F.xxhash64("vec_id"), F.lit(once.count() // BUNDLE_ROWS + 1))
-    bundles = settle(once.where(whole).groupBy("embedding", bundle).agg(
-        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.collect_list("vec_id").alias("members")),
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(rows.count() // BUNDLE_ROWS + 1)).alias("part")
+    bundles = settle(rows.where(whole).groupBy("embedding", part).agg(
+        F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"),
+        F.collect_list(F.struct("vec_id")).alias("members")).withColumn("bundle", F.xxhash64("embedding", "part")),
         "vector_bundles")
-    counts, links = near_links(bundles.select("vec_id", "embedding", "copies"), least)
-    groups = components(links).withColumnRenamed("id", "vec_id")
-    linked = bundles.select("vec_id", "copies", "members").join(counts, "vec_id", "left").join(
-        groups, "vec_id", "left").select(
-        F.explode("members").alias("vec_id"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"))
-    alone = once.where(~whole).select("vec_id", F.lit(0).cast("long").alias("n_links"),
+    found = [near_links(bundles.where(F.size("embedding") == n).select(F.col("bundle").alias("vec_id"), "embedding", "copies"),
+                        least) for n, in bundles.select(F.size("embedding")).distinct().collect()]
+    known = bundles.select("bundle", "first", "copies", "members")
+    if found:
+        counts, links = (reduce(DataFrame.unionByName, part) for part in zip(*found))
+        groups = components(links).withColumnRenamed("id", "bundle")
+        heads = groups.join(known, "bundle").groupBy("component").agg(F.min("first").alias("head"))
+        known = known.join(counts.withColumnRenamed("vec_id", "bundle"), "bundle", "left").join(
+            groups.join(heads, "component"), "bundle", "left")
+    else:
+        known = known.withColumns({"n": F.lit(0), "head": F.lit(None).cast("long")})
+    linked = known.select(F.inline("members"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                          F.coalesce("head", "first").alias("component_id"))
+    alone = rows.where(~whole).select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                       F.col("vec_id").alias("component_id"))
-    return linked.unionByName(alone).withColumn("kept", F.col("component_id") == F.col("vec_id"))
+    return linked.unionByName(alone).withColumn("kept", F.col("component_id").eqNullSafe(F.col("vec_id")))
 
 
 def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:

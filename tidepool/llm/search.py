@@ -27,6 +27,9 @@ ship_by_value(__name__)
 
 CELL = 2  # whole numbers per cell
 QUERY_ROWS, VECTOR_ROWS = 1024, 8192
+# Below the first, products of whole numbers and their sums are exact in floating point.  Vectors with larger ones are
+# kept apart and compared in whole numbers; the second is the largest number they hold.
+NARROW, LARGEST = 1 << 20, 1 << 62
 
 
 def blocks(vectors: DataFrame, scale: float, rows: int, name: str) -> DataFrame:
@@ -34,14 +37,18 @@ def blocks(vectors: DataFrame, scale: float, rows: int, name: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, x in matrices(batch.column("vec_id"), batch.column("embedding")):
-                exact = np.floor(scale * x).astype("<i4")
-                for at in range(0, len(ids), rows):
-                    part = exact[at:at + rows]
-                    yield pa.RecordBatch.from_pylist([{
-                        "dims": x.shape[1], "ids": ids[at:at + rows].astype("<i8").tobytes(),
-                        "cells": (part // CELL).astype("<i4").tobytes(), "exact": part.tobytes()}])
-
-    return settle(vectors.where(is_complete(F.col("embedding"))).select(F.col("vec_id").cast("long"), "embedding")
+                exact = np.floor(scale * x)
+                wide = (np.abs(exact) >= NARROW).any(axis=1)
+                for kind in (False, True):
+                    of_kind = np.flatnonzero(wide == kind)
+                    for at in range(0, len(of_kind), rows):
+                        part = exact[of_kind[at:at + rows]].clip(-LARGEST, LARGEST).astype("<i8" if kind else "<i4")
+                        yield pa.RecordBatch.from_pylist([{
+                            "dims": x.shape[1], "ids": ids[of_kind[at:at + rows]].astype("<i8").tobytes(),
+                            "cells": None if kind else (part // CELL).tobytes(), "exact": part.tobytes()}], schema)
+
+    schema = pa.schema([("dims", pa.int64()), *((c, pa.binary()) for c in ("ids", "cells", "exact"))])
+    return settle(vectors.where(is_complete(F.col("embedding")) & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), "embedding")
                   .mapInArrow(run, "dims long, ids binary, cells binary, exact binary"), name)
 
 
@@ -68,12 +75,27 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, cells: np.ndarray,
         yield own, ids[read[best]], scores[best]
 
 
+def best_of_wide(queries: np.ndarray, query_ids: np.ndarray, exact: np.ndarray, ids: np.ndarray,
+                 k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``best_of_block`` for numbers of any size; a score that 64 bits cannot hold becomes the nearest one they can."""
+    fits = float(np.abs(queries).max()) * float(np.abs(exact).max()) * exact.shape[1] < 2.0 ** 62
+    kind, edge = np.int64 if fits else object, np.iinfo(np.int64)
+    exact = exact.astype(kind)
+    for own, q in zip(query_ids, queries.astype(kind)):
+        scores = (exact @ q).clip(edge.min, edge.max).astype(np.int64)
+        best = np.lexsort((ids, ~scores))  # ~ turns the order around for every number
+        best = best[ids[best] != own][:k]
+        if len(best):
+            yield own, ids[best], scores[best]
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0) -> DataFrame:
     """The k highest inner products of each query with all other vectors: query_id, rank, vec_id, score.
 
     ``vectors`` has vec_id and embedding; components count as
     floor(scale * x).  NULL vectors and those with NULL or non-finite
-    components take no part, and only vectors of equal length are compared.
+    components take no part, nor do rows without a vec_id, and only vectors of
+    equal length are compared.
     Rows with the query's vec_id are its own and never results.
     """
     queries = blocks(vectors.where(is_query), scale, QUERY_ROWS, "query_blocks").drop("cells").withColumnsRenamed(
@@ -89,10 +111,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0
                 dims = r["dims"]
                 if dims != r["q_dims"]:  # as a join condition this would send all blocks of one length to one task
                     continue
-                q = np.frombuffer(r["q_exact"], "<i4").reshape(-1, dims)
-                cells, exact = (np.frombuffer(r[c], "<i4").reshape(-1, dims) for c in ("cells", "exact"))
-                found = list(best_of_block(q, np.frombuffer(r["q_ids"], "<i8"), cells, exact.astype(np.float64),
-                                           np.frombuffer(r["ids"], "<i8"), k))
+                q_ids, ids = (np.frombuffer(r[c], "<i8") for c in ("q_ids", "ids"))
+                q, exact = (np.frombuffer(r[c], f"<i{len(r[c]) // (len(n) * dims)}").reshape(-1, dims)
+                            for c, n in (("q_exact", q_ids), ("exact", ids)))
+                if r["cells"] is None or q.itemsize == 8:
+                    found = list(best_of_wide(q, q_ids, exact, ids, k))
+                else:
+                    cells = np.frombuffer(r["cells"], "<i4").reshape(-1, dims)
+                    found = list(best_of_block(q, q_ids, cells, exact.astype(np.float64), ids, k))
                 if found:
                     yield pa.RecordBatch.from_arrays([
                         pa.array(np.repeat([f[0] for f in found], [len(f[1]) for f in found])),
