@@ -10,6 +10,7 @@ a group holding a third of all rows is still spread over many tasks.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -64,26 +65,48 @@ def ordered_rank(df: DataFrame, order: list[Column], by: list[str] = (),
     return out.drop("_pid", "_mid", "_cnt", "_first", "_offset")
 
 
+def value_range(value: Column) -> Column:
+    """Number of the range a value lies in: greater values never have a smaller one.
+
+    Ranges are a thousandth of their values wide, and a thousandth of 1e-9 around 0.
+    """
+    size = F.floor(F.log1p(F.abs(value) * 1e9) * 1000)
+    return F.when(F.isnan(value), F.lit(1 << 62)).when(value < 0, -size).otherwise(size)
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: list[str] = (),
                     count_col: str | None = None) -> DataFrame:
     """Linearly interpolated quantiles (the 'linear' rule) of ``value`` per group.
 
     Rows are counted per value before anything is shuffled, so a value that
-    fills most of a column is one row; running counts over the distinct values
-    then place each quantile.  NULL values are skipped; groups with no value are absent.  Returns the
+    fills most of a column is one row.  Counts per range of values then tell which
+    ranges hold a quantile, and only the values of those are sorted, each range by
+    itself.  NULL values are skipped; groups with no value are absent.  Returns the
     ``by`` columns, one double column per entry of ``probs`` and, when
     ``count_col`` is given, the count of non-null values.
     """
     by = list(by)
     values = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()).groupBy(
         *by, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    values = values.withColumn("_range", value_range(F.col("_v")))
+    # There are some 100,000 ranges at most, however many values a group has.
     group = Window.partitionBy(*by)
-    values = values.withColumn("_n", F.sum("_cnt").over(group)).withColumn("_end", F.sum("_cnt").over(group.orderBy("_v")))
+    ranges = values.groupBy(*by, "_range").agg(F.sum("_cnt").alias("_cnt")).withColumn(
+        "_n", F.sum("_cnt").over(group)).withColumn("_end", F.sum("_cnt").over(group.orderBy("_range")))
+
+    def holds(place: Column) -> Column:
+        return (place < F.col("_end")) & (place >= F.col("_end") - F.col("_cnt"))
+
+    places = {name: (F.col("_n") - 1) * F.lit(float(p)) for name, p in probs.items()}
+    wanted = [holds(edge(h)) for h in places.values() for edge in (F.floor, F.ceil)]
+    ranges = ranges.where(reduce(Column.__or__, wanted)).select(
+        *by, "_range", "_n", (F.col("_end") - F.col("_cnt")).alias("_start"))
+    inside = F.sum("_cnt").over(Window.partitionBy(*by, "_range").orderBy("_v"))
+    values = _null_safe_join(values, ranges, [*by, "_range"]).withColumn("_end", F.col("_start") + inside)
     aggs, cols = [F.first("_n").alias("_n")], [F.col(c) for c in by]
-    for name, p in probs.items():
-        h = (F.col("_n") - 1) * F.lit(float(p))
+    for name, h in places.items():
         for edge, place in (("lo", F.floor(h)), ("hi", F.ceil(h))):
-            here = (place < F.col("_end")) & (place >= F.col("_end") - F.col("_cnt"))
+            here = holds(place)
             aggs.append(F.max(F.when(here, F.col("_v"))).alias(f"_{edge}_{name}"))
         lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
         cols.append((lo + (h - F.floor(h)) * (hi - lo)).alias(name))
@@ -94,31 +117,25 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: list
 
 # --- p-values, evaluated on aggregated rows only -------------------------
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (Lentz's method)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+def _beta_fraction(x: float, a: float, b: float) -> float:
+    """1 / (1 + d1 / (1 + d2 / (1 + ...))), the continued fraction of the incomplete beta function.
+
+    Evaluated from the inside out, with twice as many terms until the value stands still.
+    """
+    def term(k: int) -> float:
+        m = k // 2
+        if k % 2:
+            return -(a + m) * (a + b + m) * x / ((a + k - 1) * (a + k))
+        return m * (b - m) * x / ((a + k - 1) * (a + k))
+
+    terms, latest = 32, math.inf
+    while True:
+        value = 1.0
+        for k in range(terms, 0, -1):
+            value = 1.0 + term(k) / value
+        if abs(value - latest) <= 1e-15 * abs(value) or terms > 100_000:
+            return 1.0 / value
+        terms, latest = 2 * terms, value
 
 
 def regularized_beta(x: float, a: float, b: float) -> float:
@@ -130,8 +147,8 @@ def regularized_beta(x: float, a: float, b: float) -> float:
     ln = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
     front = math.exp(ln)
     if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+        return front * _beta_fraction(x, a, b) / a
+    return 1.0 - front * _beta_fraction(1.0 - x, b, a) / b
 
 
 def t_two_sided_p(t: float | None, df: float | None) -> float | None:
