@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import numpy as np
 import pytest
@@ -276,3 +277,16 @@ def test_audience_overlap_counts(spark):
            for r in audience_overlap(spark.createDataFrame(rows, "source string, user_id string")).collect()}
     assert got == {("a", "b"): (2, 2, 1, 1, pytest.approx(1 / 3)), ("a", "c"): (2, 1, 0, 2, 0.0),
                    ("b", "c"): (2, 1, 0, 2, 0.0)}
+
+
+def test_exact_quantiles_of_skewed_groups(spark):
+    r = random.Random(3)
+    draw = lambda: r.choice([0.0, -5.0, r.gauss(0, 1), r.random() * 1e-10, 1e12 * r.random(), float(r.randrange(9))])
+    rows = [(g, draw()) for g in ("a", None) for _ in range(500)] + [("c", 2.5), ("d", None)]
+    probs = {"low": 0.0, "q1": 0.25, "median": 0.5, "p90": 0.9, "high": 1.0}
+    found = {x["g"]: x for x in exact_quantiles(spark.createDataFrame(rows, "g string, v double"), "v", probs, ["g"], "n").collect()}
+    assert set(found) == {"a", None, "c"}
+    for g, x in found.items():
+        values = [v for key, v in rows if key == g]
+        assert x["n"] == len(values)
+        assert [x[k] for k in probs] == pytest.approx(np.quantile(values, list(probs.values())), rel=1e-12)
