@@ -21,6 +21,7 @@ CASES = [
     (accounts.monthly_saved_trend, accounts.MONTHLY_SAVED_TREND_SQL),
     (accounts.download_activity_profile, accounts.DOWNLOAD_ACTIVITY_PROFILE_SQL),
     (accounts.account_child_counts, accounts.ACCOUNT_CHILD_COUNTS_SQL),
+    (accounts.company_feature_mart, accounts.COMPANY_FEATURE_MART_SQL),
     (intent.score_composition, intent.SCORE_COMPOSITION_SQL),
     (intent.level_transitions, intent.LEVEL_TRANSITIONS_SQL),
     (intent.high_intent_rate_by_issue, intent.HIGH_INTENT_RATE_BY_ISSUE_SQL),

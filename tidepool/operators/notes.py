@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import LETTER_RUN_PATTERN, contains_any, extract_all
-from tidepool.functions.time import hour_of, wall_clock
+from tidepool.functions.time import hour_of, month_of, wall_clock
+from tidepool.operators.scoring import batch_label, keyword_scorer
+from tidepool.sources.storage import store
 
 STOP_WORDS = ["the", "and", "to", "of", "a"]
 # Keyword categories of sales notes (matched case-insensitively as substrings).
@@ -83,3 +87,42 @@ def calendar_profile(notes: DataFrame, tz: str = "Asia/Tokyo") -> DataFrame:
         F.coalesce("members", F.lit(0)).cast("bigint").alias("members"))
     w = Window.partitionBy("unit").orderBy(F.col("notes").desc(), F.col("slot").asc())
     return out.withColumn("peak", F.row_number().over(w) == 1).orderBy("unit", "slot")
+
+
+def rated_contents(notes: DataFrame, scorer: Callable[[list[str]], list[tuple[int, int]]] = keyword_scorer) -> DataFrame:
+    """(content, positivity) of each distinct note text that is not empty; positivity is NULL where rating failed.
+
+    Equal texts are rated once, so they always agree and cost one call.  The
+    ratings are stored: a lost executor does not call the scorer again for them.
+    """
+    texts = notes.where("content <> ''").select("content").distinct().withColumn("_text", F.col("content"))
+    valid = (F.col("status") == "ok") & F.col("positivity").between(0, 5)
+    return store(batch_label(texts, scorer, text="_text").select(
+        "content", F.when(valid, F.col("positivity")).alias("positivity")), "note_ratings")
+
+
+def account_sentiment(notes: DataFrame, memberships: DataFrame, companies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Notes of each account and month by how positive they are: 5 positive, 3-4 neutral, below negative.
+
+    ``ratings`` comes from ``rated_contents``.  A note counts for the account of
+    its writer if a company has that account.  Empty notes and those whose rating
+    failed are counted, but have no part in the mean.
+    """
+    accounts = companies.select("account_id").distinct()
+    members = memberships.join(accounts, "account_id", "left_semi").select("membership_id", "account_id")
+    # Equal texts of a month are counted before they meet their rating, however often a text is used.
+    texts = notes.join(members, "membership_id").groupBy(
+        "account_id", month_of("created_at").alias("month"), "content").agg(F.count(F.lit(1)).alias("_n"))
+    rated, n = texts.join(ratings, "content", "left"), F.col("_n")
+    level = F.col("positivity")
+    total = lambda which, name: F.sum(F.when(which, n).otherwise(0)).alias(name)
+    return rated.groupBy("account_id", "month").agg(
+        F.sum(n).alias("notes"), total(F.coalesce(F.col("content") == "", F.lit(True)), "empty"),
+        total(level.isNotNull(), "scored"), total(level == 5, "positive"), total(level.between(3, 4), "neutral"),
+        total(level < 3, "negative"), F.try_divide(F.sum(level * n), F.sum(F.when(level.isNotNull(), n))).alias("positivity_mean"))
+
+
+def unrated_notes(notes: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Id, writer and time of every note whose text could not be rated."""
+    failed = ratings.where("positivity IS NULL").select("content")
+    return notes.join(failed, "content", "left_semi").select("id", "membership_id", "created_at")

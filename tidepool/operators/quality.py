@@ -37,11 +37,24 @@ DECLARED_RELATIONS = [
 ISSUE_ORDER = ["orphans", "null_keys", "padded", "lowercase", "non_ascii", "control"]
 
 
+# JSON that tells NULL fields from absent ones and keeps microseconds.
+WHOLE_VALUES = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def digest(text: F.Column) -> F.Column:
+    """128 bits that stand for a text; NULL stays NULL."""
+    return F.unhex(F.md5(text))
+
+
 def table_quality(name: str, df: DataFrame) -> DataFrame:
-    """Rows, top-level columns, repeated rows beyond the first and NULL-cell percentage."""
+    """Rows, top-level columns, repeated rows beyond the first and NULL-cell percentage.
+
+    Rows are compared by a 128-bit digest of their whole content, so wide rows need not be shuffled.
+    """
     cols = df.columns
     nulls = sum(F.col(c).isNull().cast("bigint") for c in cols)
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"), F.first(nulls).alias("_nulls"))
+    per_row = df.groupBy(digest(F.to_json(F.struct(*cols), WHOLE_VALUES))).agg(F.count(F.lit(1)).alias("_k"), F.first(nulls).alias("_nulls"))
     s = per_row.agg(F.sum("_k").alias("rows"), F.count(F.lit(1)).alias("_distinct"),
                     F.sum(F.col("_k") * F.col("_nulls")).alias("_null_cells"))
     return s.select(F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
@@ -66,7 +79,7 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
     paths = leaf_paths(df.schema)
     def as_text(p, t):
         c = F.col(p)
-        return F.to_json(c) if (t.startswith("array") or t.startswith("struct") or t.startswith("map")) else c.cast("string")
+        return digest(F.to_json(c, WHOLE_VALUES) if t.startswith(("array", "struct", "map")) else c.cast("string"))
     long = df.select(F.explode(F.array(*[F.struct(F.lit(p).alias("path"), as_text(p, t).alias("v"))
                                          for p, t in paths])).alias("x")).select("x.path", "x.v")
     counts = long.groupBy("path", "v").agg(F.count(F.lit(1)).alias("_k"))
@@ -118,17 +131,19 @@ def key_hygiene(rel: Relation, child: DataFrame) -> DataFrame:
 
 
 def cross_source_match(pair: str, a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows of each side whose key text is among the other side's distinct keys."""
-    out = None
-    for direction, x, y in (("a_in_b", a, b), ("b_in_a", b, a)):
-        keys = y.where(F.col("k").isNotNull()).select("k").distinct().withColumn("_m", F.lit(True))
-        s = (x.where(F.col("k").isNotNull()).join(keys, "k", "left")
-             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_m")).alias("matched")))
-        s = s.select(F.lit(pair).alias("pair"), F.lit(direction).alias("direction"),
-                     F.col("rows").cast("bigint"), F.col("matched").cast("bigint"),
-                     F.when(F.col("rows") > 0, 100.0 * F.col("matched") / F.col("rows")).alias("pct"))
-        out = s if out is None else out.unionByName(s)
-    return out
+    """Rows of each side whose key text is among the other side's keys.
+
+    Rows are counted per key first, so one join of distinct keys answers both directions.
+    """
+    per_key = lambda side, name: side.where("k IS NOT NULL").groupBy("k").agg(F.count(F.lit(1)).alias(name))
+    both = per_key(a, "a").join(per_key(b, "b"), "k", "full").agg(
+        *[F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in ("a", "b")],
+        *[F.coalesce(F.sum(F.when(F.col(y).isNotNull(), F.col(x))), F.lit(0)).alias(f"{x}_in_{y}")
+          for x, y in (("a", "b"), ("b", "a"))])
+    rows = F.array(*[F.struct(F.lit(way).alias("direction"), F.col(way[0]).alias("rows"), F.col(way).alias("matched"))
+                     for way in ("a_in_b", "b_in_a")])
+    return both.select(F.explode(rows).alias("r")).select(
+        F.lit(pair).alias("pair"), "r.*", F.try_divide(100.0 * F.col("r.matched"), F.col("r.rows")).alias("pct"))
 
 
 def audit_report(spark: SparkSession, audits: DataFrame, hygiene: DataFrame, errors: list[str] = ()) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import accounts as A
+from tidepool.operators.companies import company_mart
+from tidepool.sources.storage import new_work_dir, write_parquet
 from tidepool.sources.tables import read_table
 
 
@@ -56,7 +58,43 @@ def download_activity_profile(spark: SparkSession, root: str) -> DataFrame:
     return A.download_activity(read_table(spark, root, "saved_items"))
 
 
+def company_feature_mart(spark: SparkSession, root: str, as_of: str = "2025-11-30", out: str | None = None) -> DataFrame:
+    """Companies with their intent, interest, lists, downloads and notes, written as a table for targeting and models."""
+    out = out or new_work_dir(spark, "company_mart")
+    write_parquet(company_mart(*_t(spark, root, "companies", "intent_scores", "category_views", "saved_items",
+                                   "account_notes"), as_of), out)
+    return spark.read.parquet(out)
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
+COMPANY_FEATURE_MART_SQL = r"""
+WITH s AS (
+  SELECT CAST(corporate_no AS VARCHAR) AS k, max(level) AS top,
+         max(level) FILTER (WHERE change_date = last) AS latest
+  FROM (SELECT *, max(change_date) OVER (PARTITION BY corporate_no) AS last
+        FROM intent_scores WHERE change_date <= DATE '2025-11-30')
+  GROUP BY 1),
+v AS (
+  SELECT corporate_no AS k, count(*) FILTER (WHERE view_date >= DATE '2025-11-01') AS recent,
+         count(DISTINCT category_id) AS categories
+  FROM category_views WHERE view_date <= DATE '2025-11-30' GROUP BY 1),
+i AS (
+  SELECT item_id AS k, count(DISTINCT container_id) FILTER (WHERE container_kind = 'list') AS lists,
+         count(DISTINCT container_id) FILTER (WHERE container_kind = 'download') AS downloads
+  FROM saved_items
+  WHERE CAST(timezone('UTC', created_at) AS DATE) BETWEEN DATE '2025-11-01' AND DATE '2025-11-30' GROUP BY 1),
+n AS (
+  SELECT company_id AS k, count(*) OVER (PARTITION BY company_id) AS notes,
+         regexp_replace(upper(priority), '^[\s\x{3000}]+|[\s\x{3000}]+$', '', 'g') AS priority
+  FROM account_notes WHERE CAST(timezone('UTC', created_at) AS DATE) <= DATE '2025-11-30'
+  QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY created_at DESC, id DESC) = 1)
+SELECT c.company_id, c.corporate_no, s.latest, s.top, CASE WHEN s.latest = 3 THEN 1 ELSE 0 END,
+       coalesce(v.recent, 0), coalesce(v.categories, 0), coalesce(i.lists, 0), coalesce(i.downloads, 0),
+       coalesce(n.notes, 0), n.priority
+FROM companies c LEFT JOIN s ON c.corporate_no = s.k LEFT JOIN v ON c.corporate_no = v.k
+LEFT JOIN i ON c.company_id = i.k LEFT JOIN n ON c.company_id = n.k
+"""
+
 MOST_SAVED_COMPANIES_SQL = """
 WITH per AS (
   SELECT container_kind, item_id, count(DISTINCT container_id) AS containers, count(*) AS links,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import notes as N
+from tidepool.operators.scoring import keyword_scorer
+from tidepool.sources.storage import new_work_dir, write_parquet
 from tidepool.sources.tables import read_table
 
 
@@ -32,6 +34,14 @@ def note_weekday_profile(spark: SparkSession, root: str, tz: str = "Asia/Tokyo")
     return N.calendar_profile(_notes(spark, root), tz)
 
 
+def note_account_sentiment(spark: SparkSession, root: str, scorer=keyword_scorer, failed_out: str | None = None) -> DataFrame:
+    """How positive the sales notes of each account and month are; notes that could not be rated are listed in ``failed_out``."""
+    notes = _notes(spark, root)
+    ratings = N.rated_contents(notes, scorer)
+    write_parquet(N.unrated_notes(notes, ratings), failed_out or new_work_dir(spark, "unrated_notes"))
+    return N.account_sentiment(notes, read_table(spark, root, "memberships"), read_table(spark, root, "companies"), ratings)
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 NOTE_QUALITY_PROFILE_SQL = """
 WITH n AS (SELECT coalesce(length(content), 0) AS n FROM account_notes)
