@@ -40,6 +40,29 @@ def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark):
     assert len(got) == 15 * 5
 
 
+def test_vectors_are_read_by_bound_until_no_other_can_win(spark):
+    r = np.random.default_rng(2)
+    vectors = r.normal(size=(1500, 8)) * 10  # cells are about 20 whole numbers wide
+    found = search.top_k(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                               "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0, 7)
+    whole = np.floor(64 * vectors)
+    want = {q: sorted((-int(whole[q] @ whole[i]), i) for i in range(1500) if i != q)[:7] for q in range(0, 1500, 100)}
+    assert sorted((g.query_id, -g.score, g.vec_id) for g in found.collect()) == [(q, *x) for q in want for x in want[q]]
+
+    class Counted:  # the exact vectors of a block, counting how many are read
+        read = 0
+
+        def __getitem__(self, rows):
+            Counted.read += len(rows)
+            return whole[rows]
+
+    low = int(whole.min())
+    width = (int(whole.max()) - low) // search.CELLS + 1
+    cells = ((whole - low) // width).astype(np.uint8)
+    list(search.best_of_block(whole[:1], np.arange(1), cells, low, width, Counted(), np.arange(1500), 7))
+    assert Counted.read < 300
+
+
 def test_top_k_of_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (1, [3.0])], "vec_id long, embedding array<float>")
     assert search.top_k(few, F.lit(True), 5).where("query_id = 0").count() == 2
