@@ -37,7 +37,7 @@ ship_by_value(__name__)
 GROUP_DOCS = 1500
 SKETCH_WORDS = 16
 # Size of the table that tells wanted documents from most others.
-SLOTS = 1 << 22
+SLOTS = 1 << 24
 STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                   0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -143,7 +143,10 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _signature_blocks(docs: DataFrame, width: int, threshold: int, groups: int) -> DataFrame:
-    """Signatures and their sets' ids as bytes, one row per block of documents and range of signatures."""
+    """Signatures and their sets' ids as bytes, one row per block of documents and range of signatures.
+
+    The range comes from the upper half of a signature, so only the lower half travels.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=2 << 20):
             sets = [s for s in (shingle_set(t, width) for t in texts_as_bytes(batch)) if len(s)]
@@ -155,6 +158,7 @@ def _signature_blocks(docs: DataFrame, width: int, threshold: int, groups: int)
             keys, owner = keys[order], ids[owner[order]]
             edges = np.searchsorted(((keys >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32),
                                     np.arange(groups + 1))
+            keys = keys.astype(np.uint32)
             rows = [{"part": g, "signs": keys[a:b].tobytes(), "owners": owner[a:b].tobytes()}
                     for g, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
@@ -164,61 +168,65 @@ def _signature_blocks(docs: DataFrame, width: int, threshold: int, groups: int)
 
 
 def shared_signatures(key: tuple, table: pa.Table) -> pa.Table:
-    """Members (sign, set_id) of all signatures that several sets have."""
-    signs = np.frombuffer(b"".join(table["signs"].to_pylist()), np.int64)
+    """Members of all signatures that several sets have: sign, set_id, the sign's smallest and largest set, their number."""
+    signs = np.frombuffer(b"".join(table["signs"].to_pylist()), np.uint32)
     owners = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
     order = np.lexsort((owners, signs))
     signs, owners = signs[order], owners[order]
     new = np.concatenate([[True], (signs[1:] != signs[:-1]) | (owners[1:] != owners[:-1])])
     signs, owners = signs[new], owners[new]
-    same = signs[1:] == signs[:-1]
-    several = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-    shared = pa.table({"sign": signs[several], "set_id": owners[several]})
-    del signs, owners, order, new, same, several
+    first = np.flatnonzero(np.concatenate([[True], signs[1:] != signs[:-1]]))
+    many = np.diff(np.append(first, len(signs)))
+    several = np.repeat(many > 1, many)
+    first, many = first[many > 1], many[many > 1]
+    shared = pa.table({"sign": signs[several].astype(np.int64) + (key[0].as_py() << 32), "set_id": owners[several],
+                       "low": np.repeat(owners[first], many), "high": np.repeat(owners[first + many - 1], many),
+                       "many": np.repeat(many, many)})
+    del signs, owners, order, new, several
     return_memory()
     return shared
 
 
-def _verified(pairs: DataFrame, first: DataFrame, docs: DataFrame, width: int, threshold: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose similarity reaches the threshold, by the texts of documents that have them."""
+def _verified(pairs: DataFrame, docs: DataFrame, width: int, threshold: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose similarity reaches the threshold.
+
+    ``pairs`` also names a document of each set by its row key (x, y).  Texts are
+    moved rather than their sets, which take several times the space.
+    """
     pairs = settle(pairs, "set_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(
-        first.select("set_id", "first.doc_id"), "set_id")
-    wanted = settle(wanted, "wanted_sets")
+    wanted = pairs.select(F.explode(F.array("x", "y")).alias("row")).distinct()
     # A table of fixed size tells most other documents apart before any text is moved.
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int")
+    slot = F.pmod("row", F.lit(SLOTS)).cast("int")
     marked = np.zeros(SLOTS, bool)
     marked[wanted.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy()] = True
     table = docs.sparkSession.sparkContext.broadcast(np.packbits(marked))
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(table.value).astype(bool)
-        sent: set[int] = set()
         for batch in slices(b.filter(pa.array(bits[b.column("slot").to_numpy()])) for b in batches):
-            found = [s for s in (shingle_set(t, width) for t in texts_as_bytes(batch)) if len(s)]
-            new = {i: s.tobytes() for i, s in zip(_set_ids(found).tolist(), found) if i not in sent}
-            sent.update(new)
-            yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), pa.array(list(new.values()), pa.binary())],
-                                             ["set_id", "shingles"])
+            yield batch.select(["row", "text"])
 
-    # Several texts can share a doc_id, so a set is found by its own id and not by its document's.
-    sets = settle(docs.withColumn("slot", slot).mapInArrow(contents, "set_id long, shingles binary").join(
-        wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "set_contents")
+    texts = settle(docs.withColumn("row", _row_key()).select("row", "text", slot.alias("slot")).mapInArrow(
+        chosen, "row long, text string").join(wanted, "row", "left_semi").dropDuplicates(["row"]), "set_texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            sets: dict[int, np.ndarray] = {}
             keep = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= threshold * (len(x) + len(y) - both))
+            for a, b, x, y in zip(*(batch.column(k).to_pylist() for k in "ab"),
+                                  *(texts_as_bytes(batch, k) for k in ("text_x", "text_y"))):
+                for k, text in ((a, x), (b, y)):
+                    if k not in sets:
+                        sets[k] = shingle_set(text, width)
+                both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                keep.append(100 * both >= threshold * (len(sets[a]) + len(sets[b]) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-            del batch
+            del batch, sets
             return_memory()
 
-    x, y = (sets.select(F.col("set_id").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "x"), ("b", "y")))
-    return settle(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"),
-                  "set_links")
+    x, y = (texts.select(F.col("row").alias(k), F.col("text").alias(f"text_{k}")) for k in "xy")
+    return settle(pairs.join(x, "x").join(y, "y").select("a", "b", "text_x", "text_y").mapInArrow(
+        compare, "a long, b long"), "set_links")
 
 
 def _may_link(threshold: int) -> Column:
@@ -238,27 +246,27 @@ def _groups(docs: DataFrame, width: int, threshold: int) -> DataFrame:
         F.min(_as_first()).alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "sets")
     groups = max(1, per_doc.count() // GROUP_DOCS)
     members = settle(_signature_blocks(docs, width, threshold, groups).groupBy("part").applyInArrow(
-        shared_signatures, "sign long, set_id long"), "signatures")
-
-    ends = members.groupBy("sign").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    near = settle(members.join(ends, "sign").select(F.explode(F.array("low", "high")).alias("b"), "set_id").where(
-        "b != set_id").select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")).distinct(),
-        "set_pairs")
-    about = first.select("set_id", "n", "sketch")
-    p, q = (about.select(F.col("set_id").alias(k), F.struct("n", "sketch").alias(v)) for k, v in (("a", "p"), ("b", "q")))
-    links = _verified(near.join(p, "a").join(q, "b").where(_may_link(threshold)).select("a", "b"), first, docs, width,
-                      threshold)
-
-    # Groups whose members are still apart are compared in full.
+        shared_signatures, "sign long, set_id long, low long, high long, many long"), "signatures")
+
+    near = settle(members.select(F.explode(F.array("low", "high")).alias("b"), "set_id").where("b != set_id").select(
+        F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")).distinct(), "set_pairs")
+    about = first.select("set_id", "n", "sketch", "first.row")
+    p, q = (about.select(F.col("set_id").alias(k), F.struct("n", "sketch", "row").alias(v))
+            for k, v in (("a", "p"), ("b", "q")))
+    links = _verified(near.join(p, "a").join(q, "b").where(_may_link(threshold)).select(
+        "a", "b", F.col("p.row").alias("x"), F.col("q.row").alias("y")), docs, width, threshold)
+
+    # Groups whose members are still apart are compared in full; up to three members were.
     group = components(links).withColumnRenamed("id", "set_id")
-    placed = settle(members.join(group, "set_id", "left").select(
+    placed = settle(members.where("many > 3").join(group, "set_id", "left").select(
         "sign", "set_id", F.coalesce("component", "set_id").alias("group")), "signature_groups")
-    apart = placed.groupBy("sign").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count("*").alias("m"))
-    rest = placed.join(apart.where("x < y AND m > 3").select("sign"), "sign").join(about, "set_id")
+    apart = placed.groupBy("sign").agg(F.min("group").alias("x"), F.max("group").alias("y"))
+    rest = placed.join(apart.where("x < y").select("sign"), "sign").join(about, "set_id")
     pairs = rest.alias("p").join(rest.alias("q"), (F.col("p.sign") == F.col("q.sign"))
                                  & (F.col("p.group") < F.col("q.group")) & _may_link(threshold)).select(
-        F.greatest("p.set_id", "q.set_id").alias("a"), F.least("p.set_id", "q.set_id").alias("b")).distinct()
-    more = _verified(pairs.join(near, ["a", "b"], "left_anti"), first, docs, width, threshold)
+        F.when(F.col("p.set_id") > F.col("q.set_id"), F.struct("p.set_id", "p.row", "q.set_id", "q.row")).otherwise(
+            F.struct("q.set_id", "q.row", "p.set_id", "p.row")).cast("struct<a:long,x:long,b:long,y:long>").alias("pair"))
+    more = _verified(pairs.select("pair.*").distinct().join(near, ["a", "b"], "left_anti"), docs, width, threshold)
 
     # A group's first document is the first one of all its sets.
     first = first.select("set_id", "first")
