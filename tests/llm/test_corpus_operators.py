@@ -7,7 +7,7 @@ import random
 import re
 
 import numpy as np
-import pytest
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidepool.llm import (chat, graph, jaccard, language, language_model, mixing, near_vectors, packing, pii, search,
@@ -198,8 +198,7 @@ def test_languages_on_held_out_texts(spark):
     got = {d.doc_id: d for d in language.identify(docs.where("doc_id >= 300").union(extra), model).collect()}
     assert np.mean([got[i].lang_pred == lang for i, _, lang in rows[300:]]) > 0.97
     assert all(got[i].lang_pred == "und" and not got[i].lang_accepted for i in (1000, 1001))
-    with pytest.raises(ValueError):
-        language.fit_languages(docs.where("lang IS NULL"))
+    assert language.fit_languages(docs.where("lang IS NULL")) is None
 
 
 def test_scores_rank_text_like_the_training_text_higher(spark):
@@ -302,3 +301,25 @@ def test_mix_passes_over_one_document_that_would_hold_up_its_source(spark):
         drawn = mixing.mix_sources(docs, weights=(20, 1), seed=seed).where("source = 'b'")
         assert drawn.where("doc_id = 2000").count() == 0
         assert 330 <= 10 * drawn.count() <= 370  # the target is 7500 / 21
+
+
+def test_plain_words_skip_the_steps_before_the_model(monkeypatch):
+    from tokenizers import Tokenizer, normalizers
+    exact = Tokenizer.from_file(word_file("word_bpe_49k.json"))
+    words = packing.WordIds(exact)
+    given = [b"the", b"Zyxwvut", b"don't", b"a1b", "é́X".encode(), b"end.", b"..."]
+    want = [np.array(exact.encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes() for w in given]
+    monkeypatch.setattr(words, "of_any", lambda word: b"any")
+    assert words[b"the"] == want[0] and words[b"Zyxwvut"] == want[1] and words[b"a1b"] == b"any"
+    assert [packing.WordIds(exact)[w] for w in given] == want
+    exact.normalizer = normalizers.Replace("e", "o")  # letters are changed, so no word may skip that
+    assert packing.WordIds(exact)[b"the"] == np.array(exact.encode("tho").ids, "<u4").tobytes()
+
+
+def test_signatures_travel_as_halves_and_name_the_ends_of_their_groups():
+    block = lambda signs, owners: {"part": 3, "signs": np.array(signs, np.uint32).tobytes(),
+                                   "owners": np.array(owners, np.int64).tobytes()}
+    shared = jaccard.shared_signatures((pa.scalar(3),), pa.Table.from_pylist(
+        [block([5, 7, 2 ** 32 - 1], [-4, 1, 9]), block([5, 5, 7, 2 ** 32 - 1], [8, 6, 1, 2])]))
+    assert [tuple(r.values()) for r in shared.to_pylist()] == [
+        *((5 + (3 << 32), s, -4, 8, 3) for s in (-4, 6, 8)), *((2 ** 32 - 1 + (3 << 32), s, 2, 9, 2) for s in (2, 9))]

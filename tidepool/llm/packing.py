@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -34,7 +35,7 @@ ship_by_value(__name__)
 # Pieces that one numbering covers on average.
 GROUP_ROWS = 5000
 # Distinct words in each of the two generations a worker remembers, and the longest word it does.
-WORDS_KEPT, WORD_BYTES = 300_000, 64
+WORDS_KEPT, WORD_BYTES = 200_000, 64
 
 
 class WordIds(dict):
@@ -48,16 +49,31 @@ class WordIds(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.model = tokenizer.model
+        added = tokenizer.get_added_tokens_decoder().values()
+        # Whether ASCII letters only need lower case before the model splits them.
+        self.direct = not any(t.content.isalpha() for t in added) and all(
+            self.of_letters(w) == self.of_any(w) for w in (b"s", b"and", b"Probe", b"LETTERS", b"unquestionably"))
         self.older: dict[bytes, bytes] = {}
 
+    def of_letters(self, word: bytes) -> bytes:
+        found = [t.id for t in self.model.tokenize(word.lower().decode())]
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def of_any(self, word: bytes) -> bytes:
+        found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}I", *found)
+
     def __missing__(self, word: bytes) -> bytes:
         ids = self.older.pop(word, None)
         if ids is not None:
             pass
         elif word[-1] in b".,!|" and word[-2:-1].isalnum():
             ids = self[word[:-1]] + self[word[-1:]]
+        elif self.direct and word.isalpha():
+            ids = self.of_letters(word)
         else:
-            ids = np.asarray(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self.of_any(word)
         if len(word) <= WORD_BYTES:
             if len(self) >= WORDS_KEPT:
                 self.older = self.copy()
