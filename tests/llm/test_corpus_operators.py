@@ -139,6 +139,22 @@ def test_near_copies_without_or_with_shared_ids(spark):
     assert {(1, a), (5, b), (None, d), (9, e), (None, ""), (3, None)} <= set(kept)
 
 
+def test_unrelated_long_texts_are_told_apart_before_their_texts_move(spark):
+    r = np.random.default_rng(4)
+    sets = {0: np.unique(r.integers(0, 2 ** 63, 4000).astype(np.uint64))}
+    sets[1] = np.unique(np.concatenate([sets[0][:3700], r.integers(0, 2 ** 63, 500).astype(np.uint64)]))  # 82 %
+    sets[2] = np.unique(r.integers(0, 2 ** 63, 4200).astype(np.uint64))
+    sets[3] = sets[0][:900]
+    for a, b in ((0, 1), (0, 2), (1, 2)):
+        apart = len(np.setxor1d(sets[a], sets[b]))
+        assert 0 < jaccard.least_difference(*(jaccard.fine_sketch(sets[k]) for k in (a, b))) <= apart
+    rows = [(k, len(s), jaccard.fine_sketch(s)) for k, s in sets.items()]
+    assert rows[3][2] is None
+    pairs = spark.createDataFrame([(1, 0, 7), (2, 0, 8), (2, 1, 9), (3, 0, 10)], "a long, b long, x long")
+    near = jaccard.near_enough(pairs, spark.createDataFrame(rows, "set_id long, n long, fine binary"), 80)
+    assert {tuple(p) for p in near.collect()} == {(1, 0, 7), (3, 0, 10)}
+
+
 # --- packing and token counts ---------------------------------------------
 
 def test_pieces_are_the_tokenizers_ids_packed_without_gaps(spark):

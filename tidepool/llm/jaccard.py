@@ -11,7 +11,8 @@ Signatures only propose.  Each set is first checked against two members of each
 of its signature groups, which ties large families of near copies together
 without listing their pairs.  Only groups that still hold separate components
 are then compared member by member, behind an exact bound on how much two sets
-differ.  Copies with the same set count as one node throughout.
+differ.  Texts are moved only for pairs that pass this bound at the sets' own
+scale.  Copies with the same set count as one node throughout.
 """
 
 from __future__ import annotations
@@ -111,11 +112,25 @@ def signatures(sets: list[np.ndarray], threshold: int) -> tuple[np.ndarray, np.n
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def _sketch(shingles: np.ndarray) -> list[int]:
+def _sketch(shingles: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
     """One bit per slot: whether an odd number of shingles fell there.  Each shingle changes one bit."""
-    bits = np.bincount((mixed(shingles) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64),
-                       minlength=64 * SKETCH_WORDS) % 2
-    return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
+    bits = np.bincount((mixed(shingles) % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) % 2
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def fine_sketch(shingles: np.ndarray) -> bytes | None:
+    """A sketch with a slot per shingle or more, for sets that fill the slots of the common one; else None."""
+    if len(shingles) <= 64 * SKETCH_WORDS:
+        return None
+    return _sketch(shingles, 1 << ((len(shingles) - 1) // 64).bit_length()).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """In how many shingles two sets differ at least, by their fine sketches."""
+    x, y = (np.frombuffer(s, np.uint64) for s in (a, b))
+    size = min(len(x), len(y))  # powers of two, so slots of the longer one fold onto those of the shorter
+    x, y = (np.bitwise_xor.reduce(s.reshape(-1, size)) for s in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
 
 
 def _row_key() -> Column:
@@ -124,17 +139,19 @@ def _row_key() -> Column:
 
 
 def _summaries(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: doc_id, its row key, its set's id (a hash of the whole set) and size n, and its sketch."""
+    """Per document: doc_id, its row key, its set's id (a hash of the whole set) and size n, and its sketches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = [shingle_set(t, width) for t in texts_as_bytes(batch)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row"), pa.array(_set_ids(sets)),
                  pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))], ["doc_id", "row", "set_id", "n", "sketch"])
+                 pa.array([_sketch(s).tolist() for s in sets], pa.list_(pa.int64())),
+                 pa.array([fine_sketch(s) for s in sets], pa.binary())],
+                ["doc_id", "row", "set_id", "n", "sketch", "fine"])
 
     return docs.withColumn("row", _row_key()).mapInArrow(
-        run, "doc_id long, row long, set_id long, n long, sketch array<long>")
+        run, "doc_id long, row long, set_id long, n long, sketch array<long>, fine binary")
 
 
 def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
@@ -187,13 +204,35 @@ def shared_signatures(key: tuple, table: pa.Table) -> pa.Table:
     return shared
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, threshold: int) -> DataFrame:
+def near_enough(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """``pairs`` of set ids (a, b) without those whose fine sketches show that they differ too much.
+
+    Sets of thousands of shingles fill the common sketch, so it lets nearly any
+    two of them pass.  Their number grows with the square of the table, and
+    their texts are the longest.
+    """
+    large = sets.where("fine IS NOT NULL")
+    a, b = (large.select(F.col("set_id").alias(k), F.col("n").alias(f"n_{k}"), F.col("fine").alias(f"fine_{k}"))
+            for k in "ab")
+    columns = pairs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = (batch.column(k).to_pylist() for k in ("n_a", "n_b", "fine_a", "fine_b"))
+            keep = [x is None or y is None or least_difference(x, y) * (100 + threshold) <= (n + m) * (100 - threshold)
+                    for n, m, x, y in zip(*both)]
+            yield batch.select(columns).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.join(a, "a", "left").join(b, "b", "left").mapInArrow(run, pairs.schema)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, threshold: int) -> DataFrame:
     """The pairs (a, b) of set ids whose similarity reaches the threshold.
 
     ``pairs`` also names a document of each set by its row key (x, y).  Texts are
     moved rather than their sets, which take several times the space.
     """
-    pairs = settle(pairs, "set_pairs")
+    pairs = settle(near_enough(settle(pairs, "set_pairs"), sets, threshold), "set_pairs")
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("row")).distinct()
     # A table of fixed size tells most other documents apart before any text is moved.
     slot = F.pmod("row", F.lit(SLOTS)).cast("int")
@@ -243,7 +282,7 @@ def _groups(docs: DataFrame, width: int, threshold: int) -> DataFrame:
     docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
     per_doc = settle(_summaries(docs, width), "shingle_sets")
     first = settle(per_doc.where("n > 0").groupBy("set_id").agg(
-        F.min(_as_first()).alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "sets")
+        F.min(_as_first()).alias("first"), *(F.first(k).alias(k) for k in ("n", "sketch", "fine"))), "sets")
     groups = max(1, per_doc.count() // GROUP_DOCS)
     members = settle(_signature_blocks(docs, width, threshold, groups).groupBy("part").applyInArrow(
         shared_signatures, "sign long, set_id long, low long, high long, many long"), "signatures")
@@ -253,8 +292,9 @@ def _groups(docs: DataFrame, width: int, threshold: int) -> DataFrame:
     about = first.select("set_id", "n", "sketch", "first.row")
     p, q = (about.select(F.col("set_id").alias(k), F.struct("n", "sketch", "row").alias(v))
             for k, v in (("a", "p"), ("b", "q")))
+    sets = first.select("set_id", "n", "fine")
     links = _verified(near.join(p, "a").join(q, "b").where(_may_link(threshold)).select(
-        "a", "b", F.col("p.row").alias("x"), F.col("q.row").alias("y")), docs, width, threshold)
+        "a", "b", F.col("p.row").alias("x"), F.col("q.row").alias("y")), sets, docs, width, threshold)
 
     # Groups whose members are still apart are compared in full; up to three members were.
     group = components(links).withColumnRenamed("id", "set_id")
@@ -266,7 +306,8 @@ def _groups(docs: DataFrame, width: int, threshold: int) -> DataFrame:
                                  & (F.col("p.group") < F.col("q.group")) & _may_link(threshold)).select(
         F.when(F.col("p.set_id") > F.col("q.set_id"), F.struct("p.set_id", "p.row", "q.set_id", "q.row")).otherwise(
             F.struct("q.set_id", "q.row", "p.set_id", "p.row")).cast("struct<a:long,x:long,b:long,y:long>").alias("pair"))
-    more = _verified(pairs.select("pair.*").distinct().join(near, ["a", "b"], "left_anti"), docs, width, threshold)
+    more = _verified(pairs.select("pair.*").distinct().join(near, ["a", "b"], "left_anti"), sets, docs,
+                     width, threshold)
 
     # A group's first document is the first one of all its sets.
     first = first.select("set_id", "first")
