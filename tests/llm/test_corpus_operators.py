@@ -259,6 +259,16 @@ def test_random_field_finds_local_numbers_and_leaves_others(spark):
         "a [email] b", None, "", "clean text of 2020"]
 
 
+def test_masking_and_packing_start_no_second_python_worker_for_a_task(spark):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    docs = spark.range(3).selectExpr("id AS doc_id", "'a x@y.com b' AS text", "'s' AS source")
+    masked = pii.mask_personal_data(docs)
+    assert masked.columns == docs.columns and {tuple(d)[1:] for d in masked.collect()} == {("a [email] b", "s")}
+    assert plan(masked).count("MapInArrow") == 1 and "EvalPython" not in plan(masked)
+    packed = packing.pack(spark.range(3).selectExpr("id AS doc_id", "0 AS piece", "id + 1 AS length"), capacity=4)
+    assert packed.count() == 3 and "ExistingRDD" not in plan(packed)  # rows that a Python worker would read
+
+
 def test_conversations_read_back_exactly(spark):
     turns = [(1, 0, "user", "<|end|>\n|\\"), (1, 1, "assistant", "é|日\\|"), (1, 2, "assistant", ""), (2, 0, None, None),
              (2, 0, "a|>b", "x<"), (3, 5, "assistant", "y" * 5000)]

@@ -197,8 +197,9 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         raise ValueError(f"pieces must have 1 to {capacity} tokens")
     plan = spark_broadcast(pieces, plan_placements(counts, capacity))
     groups = F.ceil(F.col("_of_length") / GROUP_ROWS)
-    many = pieces.sparkSession.createDataFrame([(n, c) for n, c in counts.items()] or [(0, 0)],
-                                               "length long, _of_length long")
+    # From an Arrow table: from Python rows, Spark would start Python workers on the executors to read them.
+    table = np.array(list(counts.items()) or [(0, 0)], np.int64)
+    many = pieces.sparkSession.createDataFrame(pa.table({"length": table[:, 0], "_of_length": table[:, 1]}))
     rows = pieces.join(F.broadcast(many), "length").withColumn(
         "_group", F.pmod(F.xxhash64("doc_id", "piece"), groups).cast("long"))
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)

@@ -296,25 +296,34 @@ def find_personal_data(docs: DataFrame, model: ChainModel | None = None, name: s
     return kept.mapInArrow(run, schema_with(kept, **{name: SPANS}))
 
 
+def _masked(text: str | None, found: list[tuple]) -> str | None:
+    """``text`` with each of its spans (kind, start, stop, ...) replaced; of overlapping ones the first and longest."""
+    if not text or not found:
+        return text
+    parts, at = [], 0
+    for kind, start, stop, *_ in sorted(found, key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            parts += [text[at:start], f"[{kind}]"]
+        at = max(at, stop)
+    return "".join(parts) + text[at:]
+
+
 def mask_personal_data(docs: DataFrame, model: ChainModel | None = None) -> DataFrame:
-    """``docs`` with each span of personal data replaced by its kind in brackets, such as ``[email]``."""
-    @F.pandas_udf("string")
-    def masked(text, spans):
-        out = []
-        for t, found in zip(text, spans):
-            if t is not None and len(found):
-                parts, at = [], 0
-                for s in sorted(found, key=lambda s: (s["start"], -s["stop"])):
-                    if s["start"] >= at:
-                        parts += [t[at:s["start"]], f"[{s['kind']}]"]
-                    at = max(at, s["stop"])
-                t = "".join(parts) + t[at:]
-            out.append(t)
-        return type(text)(out, dtype=object)
-
-    found = find_personal_data(docs, model, "__spans")
-    text = F.when(F.size("__spans") > 0, masked("text", "__spans")).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(*docs.columns)
+    """``docs`` with each span of personal data replaced by its kind in brackets, such as ``[email]``.
+
+    Spans are found and replaced in one pass, so a task keeps one Python worker.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model or train(example_table()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = batch.column("text").to_pylist()
+            found = add_spans([t or "" for t in texts], shared.value)
+            at = batch.schema.get_field_index("text")
+            field = batch.schema.field(at)
+            yield batch.set_column(at, field, pa.array(map(_masked, texts, found), field.type))
+
+    return in_small_batches(docs).mapInArrow(run, docs.schema)
 
 
 def _joined(spans: Column) -> Column:
