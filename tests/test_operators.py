@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.stats import chi2_1df_p, exact_quantiles, ordered_rank, t_two_sided_p
 from tidepool.functions.text import TAG_PATTERNS, company_name_key, extract_all
+from tidepool.operators import accounts as AC
 from tidepool.operators import audience as A
 from tidepool.operators import campaign as C
 from tidepool.operators import churn as CH
@@ -290,3 +291,19 @@ def test_exact_quantiles_of_skewed_groups(spark):
         values = [v for key, v in rows if key == g]
         assert x["n"] == len(values)
         assert [x[k] for k in probs] == pytest.approx(np.quantile(values, list(probs.values())), rel=1e-12)
+
+
+def test_most_saved_counts_odd_rows(spark):
+    saved = spark.createDataFrame([  # made up: repeated rows, missing keys and an unknown company
+        ("L1", "list", "M1", "C1"), ("L1", "list", "M1", "C1"), ("L2", "list", None, "C1"), (None, "list", "M2", "C1"),
+        ("L1", "list", "M1", "C2"), ("L2", "list", "M1", "C2"), ("L3", "list", "M1", None), ("L3", "list", "M1", "C9"),
+        ("L1", "list", "M1", "C3"), ("X1", None, None, "C3")],
+        "container_id string, container_kind string, membership_id string, item_id string")
+    companies = spark.createDataFrame([("C1", "One"), ("C2", "Two"), ("C3", "Three"), ("C3", "Three")],
+                                      "company_id string, name string")
+    got = AC.most_saved(saved, companies, 3)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted([
+        ("list", 1, "C1", "One", 2, 4, 2), ("list", 2, "C2", "Two", 2, 2, 1), ("list", 3, "C3", "Three", 1, 1, 1),
+        (None, 1, "C3", "Three", 1, 1, 0), (None, 2, "C3", "Three", 1, 1, 0)], key=repr)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan  # no row is kept once per distinct count

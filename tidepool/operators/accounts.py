most_saved_companies: pairs are dealt out before counting, members counted last

Symptom: The query spilled to disk once a task held a few million saved rows.
Evidence: Two distinct counts in one grouping kept each row twice in memory before the shuffle, although almost no rows could be merged there; on 36 million saved rows Spark's event log showed 1615 MB spilled to disk.
Fix: (company, container) pairs are range-partitioned first and counted in the small partitions; members are counted only for the ranked companies, which reads the saved rows again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 868 -> 405 s, shuffle 1.92 -> 0.41 GB, spill 1.19 -> 0.00 GB, read 0.17 -> 0.44 GB, longest task 48 -> 4 s, peak JVM execution memory of a task 805 -> 352 MB; at 6 GB of input CPU 3560 -> 1510 s, shuffle 14.16 -> 2.81 GB, spill 7.64 -> 0.00 GB, read 1.01 -> 2.63 GB, longest task 74 -> 11 s, peak JVM execution memory of a task 1711 -> 503 MB; with hot keys, at 1 GB of input CPU 645 -> 447 s, shuffle 1.62 -> 0.38 GB, spill 0.99 -> 0.00 GB, read 0.17 -> 0.43 GB, longest task 34 -> 6 s, peak JVM execution memory of a task 805 -> 352 MB.

@@ -25,17 +25,28 @@ def _rank_top(df: DataFrame, order: list, n: int, by: list[str] = ()) -> DataFra
 
 
 def most_saved(saved: DataFrame, companies: DataFrame, n: int = 20) -> DataFrame:
-    """Per container kind: the n companies in most distinct containers."""
-    per = (saved.where(F.col("item_id").isNotNull())
+    """Per container kind: the n companies in most distinct containers.
+
+    Nearly every (company, container) pair is new, so pairs are dealt out before they are
+    counted: each task holds one range of them, and a company on very many lists spans
+    several ranges.  The rank needs no members; they are counted for the ranked companies.
+    """
+    saved = saved.where(F.col("item_id").isNotNull())
+    # A fixed count keeps Spark from merging partitions: they are small as files, but not when counted in memory.
+    parts = int(saved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per = (saved.select("container_kind", "item_id", "container_id")
+           .repartitionByRange(parts, "item_id", "container_id")
            .groupBy("container_kind", "item_id").agg(
                F.count_distinct("container_id").cast("bigint").alias("containers"),
-               F.count(F.lit(1)).cast("bigint").alias("links"),
-               F.count_distinct("membership_id").cast("bigint").alias("members")))
+               F.count(F.lit(1)).cast("bigint").alias("links")))
     j = per.join(companies.select(F.col("company_id").alias("item_id"), "name"), "item_id")
     top = _rank_top(j, [F.col("containers").desc(), F.col("links").desc(), F.col("item_id").asc()], n,
-                    ["container_kind"])
-    return top.select("container_kind", "rank", F.col("item_id").alias("company_id"), "name",
-                      "containers", "links", "members")
+                    ["container_kind"]).withColumnRenamed("item_id", "company_id")
+    members = saved.select(F.col("container_kind").alias("kind"), "item_id", "membership_id")
+    ranked = members.join(F.broadcast(top), F.col("kind").eqNullSafe(F.col("container_kind"))  # n rows per kind
+                          & (F.col("item_id") == F.col("company_id")))
+    return ranked.groupBy("container_kind", "rank", "company_id", "name", "containers", "links").agg(
+        F.count_distinct("membership_id").cast("bigint").alias("members"))
 
 
 def membership_stats(saved: DataFrame, container: str = "container_id", item: str = "item_id") -> DataFrame:
