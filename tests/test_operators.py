@@ -23,6 +23,7 @@ from tidepool.operators import labels as L
 from tidepool.operators import pages as PG
 from tidepool.operators import quality as Q
 from tidepool.operators import posts as P
+from tidepool.operators import usage as U
 from tidepool.plans import audience, posts
 
 
@@ -307,3 +308,20 @@ def test_most_saved_counts_odd_rows(spark):
         (None, 1, "C3", "Three", 1, 1, 0), (None, 2, "C3", "Three", 1, 1, 0)], key=repr)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan  # no row is kept once per distinct count
+
+
+def test_usage_metrics_count_odd_rows(spark):
+    flat = spark.createDataFrame([  # made up: missing accounts, sessions and visitors, and an account named ALL
+        ("A", "v1", 1, "page_view", 1), ("A", "v1", 1, "page_view", 1), (None, "v1", 1, "first_visit", 2),
+        ("A", "v1", 2, "scroll", 3), ("A", "v2", None, "page_view", 4), ("A", None, 7, None, 5),
+        ("ALL", "v3", 1, "page_view", 40)],
+        "org_id string, visitor_id string, session_id bigint, event_name string, d int").withColumn(
+        "event_date", F.date_add(F.lit(dt.date(2025, 6, 1)), F.col("d") - 1)).drop("d")
+    day = lambda m, d: dt.date(2025, m, d)
+    got = U.usage_metrics(flat)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted([
+        ("A", "2025-06", 2, 2, 3, 0, 5, day(6, 1), day(6, 5)), (None, "2025-06", 1, 1, 0, 1, 1, day(6, 2), day(6, 2)),
+        ("ALL", "2025-06", 2, 2, 3, 1, 6, day(6, 1), day(6, 5)), ("ALL", "2025-07", 1, 1, 1, 0, 1, day(7, 10), day(7, 10)),
+        ("ALL", "2025-07", 1, 1, 1, 0, 1, day(7, 10), day(7, 10))], key=repr)
+    plan = got.where("account_id = 'A'")._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan  # sessions of an account are counted without shuffling them again

usage_metrics: sessions of an account are counted without a second shuffle

Symptom: The query shuffled several times what it read.
Evidence: Events are first merged to one row per month, account, visitor and session, yet the sessions of each account were then counted as distinct pairs again, which copied and shuffled every row once more.
Fix: Per account and month, sessions are now the count of these rows; only the monthly totals, where a session can appear under several accounts, still count distinct pairs.
Effect: at 1 GB of input CPU 314 -> 249 s, shuffle 0.70 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 810 -> 732 s, shuffle 4.31 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 839 -> 638 MB; with hot keys, at 1 GB of input CPU 306 -> 321 s, shuffle 0.68 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -116,13 +116,16 @@ def usage_metrics(flat: DataFrame) -> DataFrame:
         F.count_if(F.col("event_name") == "page_view").alias("pv"),
         F.count_if(F.col("event_name") == "first_visit").alias("fv"),
         F.count(F.lit(1)).alias("ev"), F.min("event_date").alias("d0"), F.max("event_date").alias("d1"))
-    aggs = [F.count_distinct("visitor_id").cast("bigint").alias("users"),
-            F.count_distinct("visitor_id", "session_id").cast("bigint").alias("sessions"),
-            F.sum("pv").cast("bigint").alias("page_views"), F.sum("fv").cast("bigint").alias("first_visits"),
+    users = F.count_distinct("visitor_id").cast("bigint").alias("users")
+    sums = [F.sum("pv").cast("bigint").alias("page_views"), F.sum("fv").cast("bigint").alias("first_visits"),
             F.sum("ev").cast("bigint").alias("events"), F.min("d0").alias("first_date"),
             F.max("d1").alias("last_date")]
-    per = pre.groupBy("account_id", "month").agg(*aggs)
-    all_ = pre.groupBy("month").agg(*aggs).withColumn("account_id", F.lit("ALL"))
+    # Within an account and month each session is one row by now; over all accounts it may be several.
+    sessions = F.count_if(F.col("visitor_id").isNotNull() & F.col("session_id").isNotNull())
+    per = pre.groupBy("account_id", "month").agg(users, sessions.cast("bigint").alias("sessions"), *sums)
+    sessions = F.count_distinct("visitor_id", "session_id")
+    all_ = (pre.groupBy("month").agg(users, sessions.cast("bigint").alias("sessions"), *sums)
+            .withColumn("account_id", F.lit("ALL")))
     return per.unionByName(all_.select(*per.columns))
 
 
