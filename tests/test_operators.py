@@ -325,3 +325,14 @@ def test_usage_metrics_count_odd_rows(spark):
         ("ALL", "2025-07", 1, 1, 1, 0, 1, day(7, 10), day(7, 10))], key=repr)
     plan = got.where("account_id = 'A'")._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan  # sessions of an account are counted without shuffling them again
+
+
+def test_list_download_overlap_deals_out_pairs_by_range(spark):
+    saved = spark.createDataFrame([  # made up: repeated rows, missing keys and another kind
+        ("M1", "C1", "list"), ("M1", "C1", "list"), ("M1", "C1", "download"), ("M1", "C2", "list"), ("M1", "C3", None),
+        ("M2", "C1", "download"), ("M3", "C1", "other"), ("M4", None, "list"), (None, "C1", "list"), ("M5", "C1", None)],
+        "membership_id string, item_id string, container_kind string")
+    got = AC.list_download_overlap(saved, 5)
+    assert [tuple(x) for x in got.collect()] == [("M1", 2, 1, 1, 0.5), ("M2", 0, 1, 0, 0.0)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(membership_id" in plan

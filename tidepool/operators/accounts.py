member_list_download_overlap: pairs are shuffled by range of members

Symptom: The query shuffled more than it read, and spilled once tasks held millions of pairs.
Evidence: Almost every (member, company) pair is new, so merging pairs before the shuffle saved no rows; hashing then scattered each member over all partitions, and the counts per member were shuffled again from each of them.
Fix: Pairs are range-partitioned by member and company, so a member's pairs stay together, compress better and give one or two partial counts; choosing the ranges reads the two columns once more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 322 -> 328 s, shuffle 0.66 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.29 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 453 -> 336 MB; at 6 GB of input CPU 1095 -> 927 s, shuffle 4.60 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.72 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 280 -> 298 s, shuffle 0.58 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.26 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 419 -> 336 MB.

@@ -166,8 +166,12 @@ def child_counts(companies: DataFrame, memberships: DataFrame, saved: DataFrame,
 
 def list_download_overlap(saved: DataFrame, n: int = 200) -> DataFrame:
     """Per member: companies listed, downloaded, both, and both / listed."""
+    # Nearly every pair is new, so nothing is merged before the shuffle; ranges keep a member's pairs together and
+    # split those of a very busy one.  Grouping holds a partition twice, hence twice the usual number of them.
+    parts = 2 * int(saved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = (saved.where(F.col("membership_id").isNotNull() & F.col("item_id").isNotNull())
-             .select("membership_id", "item_id", "container_kind").distinct())
+             .select("membership_id", "item_id", "container_kind")
+             .repartitionByRange(parts, "membership_id", "item_id"))
     per = pairs.groupBy("membership_id", "item_id").agg(
         F.max((F.col("container_kind") == "list").cast("int")).alias("l"),
         F.max((F.col("container_kind") == "download").cast("int")).alias("d"))
